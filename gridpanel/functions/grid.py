@@ -51,15 +51,21 @@ def point_cell(lat: Column, lon: Column, grid: GridSpec) -> tuple[Column, Column
     return r, c, cell_id(r, c, grid)
 
 
+def _first_centre(edge: float, step: float) -> float:
+    # The centre of the first row or column, written as its shortest decimal
+    # (for example -179.1 rather than the sum -180 + 0.9).
+    return float(f"{edge + step / 2:.12g}")
+
+
 def centre_lat(row: Column, grid: GridSpec) -> Column:
-    """Latitude of a row's centre."""
+    """Latitude of a row's centre, e.g. ``89.1 - 1.8 * row`` for a north-first grid."""
     step = grid.lat_step
     if grid.origin == "south":
-        return F.lit(-90.0 + step / 2) + F.lit(step) * row
-    return F.lit(90.0 - step / 2) - F.lit(step) * row
+        return F.lit(_first_centre(-90.0, step)) + F.lit(step) * row
+    return F.lit(-_first_centre(-90.0, step)) - F.lit(step) * row
 
 
 def centre_lon(col: Column, grid: GridSpec) -> Column:
-    """Longitude of a column's centre."""
+    """Longitude of a column's centre, ``-179.1 + 1.8 * col`` for 200 columns."""
     step = grid.lon_step
-    return F.lit(-180.0 + step / 2) + F.lit(step) * col
+    return F.lit(_first_centre(-180.0, step)) + F.lit(step) * col
