@@ -140,8 +140,22 @@ def clean_events_observed(raw: DataFrame) -> tuple[DataFrame, CleaningCounts]:
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Cleaned events: one row per distinct raw row with valid coordinates and a start date."""
-    return clean_events_observed(raw)[0]
+    """Cleaned events: one row per distinct raw row with valid coordinates and a start date.
+
+    A pure plan without observed metrics, so that Spark can reuse one
+    exchange of it wherever a job reads the cleaned events more than once
+    (the cap, the month range and the aggregate of the panel all do).
+    :func:`clean_events_observed` is the variant that reports the counts.
+    """
+    df = normalize_columns(raw)
+    require_columns(df)
+    df = filter_valid_coords(dedupe_rows(df))
+    df = parse_dates(df)
+    df = null_negatives(df)
+    df = trim_text(df)
+    df = fill_from_column(df)
+    df = fill_constant(df)
+    return drop_missing_required(df)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

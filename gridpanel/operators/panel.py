@@ -77,40 +77,29 @@ def dense_panel(sparse: DataFrame, grid: GridSpec = SOUTH_GRID, edges: tuple[flo
                 cells: DataFrame | None = None) -> DataFrame:
     """The 19-column feature panel from the sparse month x cell aggregate.
 
-    Zero rows for every month and cell are unioned with the sparse rows and
-    the union is hash-partitioned once by ``cell_id``.  That single exchange
-    serves both the merge aggregate (keyed by cell and month) and the per-cell
-    window that computes lags and rolling values, so the dense table is
-    shuffled exactly once.
+    The cell ids (at most ``grid.n_cells`` rows) are hash-partitioned by
+    ``cell_id`` first and then crossed with the broadcast month table, so the
+    dense rows are born in their final partitions and are never shuffled.
+    Only the sparse aggregate moves, to meet them in a left join on
+    (cell_id, month), and the per-cell window of lags and rolling values
+    reuses that same partitioning.
     """
     spark = sparse.sparkSession
     months = month_range(sparse)
-    zeros = zero_grid(spark, months, grid.n_cells, cells).select(
+    if cells is None:
+        cells = spark.range(grid.n_cells).withColumnRenamed("id", "cell_id")
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dense = cells.select("cell_id").repartition(n_parts, "cell_id").crossJoin(F.broadcast(months))
+    measures = sparse.select("cell_id", "month", "deaths", "events", "deaths_civilians", "lat_sum", "lon_sum")
+    merged = dense.join(measures, ["cell_id", "month"], "left")
+    ev = F.coalesce(F.col("events"), F.lit(0)).cast("bigint")
+    merged = merged.select(
         "month", "cell_id",
-        F.lit(0.0).alias("deaths"), F.lit(0).cast("bigint").alias("events"),
-        F.lit(0.0).alias("deaths_civilians"), F.lit(0.0).alias("lat_sum"), F.lit(0.0).alias("lon_sum"),
-    )
-    rows = sparse.select(zeros.columns)
-    if cells is not None:
-        rows = rows.join(cells, "cell_id", "left_semi")
-    merged = (
-        zeros.unionByName(rows)
-        .repartition("cell_id")
-        .groupBy("cell_id", "month")
-        .agg(
-            F.sum("deaths").alias("deaths"),
-            F.sum("events").alias("events"),
-            F.sum("deaths_civilians").alias("deaths_civilians"),
-            F.sum("lat_sum").alias("lat_sum"),
-            F.sum("lon_sum").alias("lon_sum"),
-        )
-    )
-    ev = F.col("events")
-    merged = merged.withColumns({
-        "lat_mean": F.when(ev > 0, F.col("lat_sum") / ev).otherwise(F.lit(0.0)),
-        "lon_mean": F.when(ev > 0, F.col("lon_sum") / ev).otherwise(F.lit(0.0)),
-        "label": severity_class(F.col("deaths"), edges),
-    })
+        F.coalesce("deaths", F.lit(0.0)).alias("deaths"), ev.alias("events"),
+        F.coalesce("deaths_civilians", F.lit(0.0)).alias("deaths_civilians"),
+        F.when(ev > 0, F.col("lat_sum") / ev).otherwise(F.lit(0.0)).alias("lat_mean"),
+        F.when(ev > 0, F.col("lon_sum") / ev).otherwise(F.lit(0.0)).alias("lon_mean"),
+    ).withColumn("label", severity_class(F.col("deaths"), edges))
     return add_lag_features(merged).select(*PANEL_COLUMNS)
 
 

@@ -139,3 +139,43 @@ def minmax_scale_raster(spark: SparkSession, root: str) -> DataFrame:
 def log_normalize_density(spark: SparkSession, root: str) -> DataFrame:
     vals = external_values(spark, root).withColumn("value", F.coalesce("value", F.lit(0.0)))
     return log_normalize(vals, "value", "intensity", by=["file_name"])
+
+
+def event_country_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned event's containing outline, compared with the country named on the event.
+
+    Containment is tested once per distinct point, so repeated coordinates of
+    a busy area cost one test; the per-point answers are joined back by
+    coordinates.
+    """
+    from gridpanel.plans.events import cleaned_events
+
+    events = cleaned_events(spark, root).select("id", "latitude", "longitude", "country")
+    points = events.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat")).distinct()
+    located = geo.first_container(geo.locate_points(points, read_table(spark, root, "country_outlines")))
+    j = events.join(
+        located, (events.longitude == located.lon) & (events.latitude == located.lat), "left"
+    )
+    return j.select(
+        "id", "latitude", "longitude", "country", F.col("code").alias("outline_code"), "outline_name",
+        F.when(F.col("outline_name").isNotNull(), F.col("outline_name") == F.col("country")).alias("same_country"),
+    )
+
+
+def write_covariate_rasters(spark: SparkSession, root: str, out_dir: str) -> list[str]:
+    """Write the code, value and scaled layers as headerless 100-line CSV files; reruns replace them."""
+    from gridpanel.sources.sinks import matrix_lines, write_matrix_files
+
+    cov = covariate_table(spark, root)
+    layers = {
+        "country_codes.csv": F.col("country_code"),
+        "gdp_grid_2000.csv": F.col("gdp_2000").cast("string"),
+        "pop_grid_2000.csv": F.col("density_2000").cast("string"),
+        "gdp_grid_normalized.csv": F.col("gdp_norm").cast("string"),
+        "pop_grid_normalized.csv": F.col("density_norm").cast("string"),
+    }
+    cells = None
+    for name, value in layers.items():
+        part = cov.select(F.lit(name).alias("file_name"), "grid_r", "grid_c", value.alias("text"))
+        cells = part if cells is None else cells.unionByName(part)
+    return write_matrix_files(matrix_lines(cells), out_dir)

@@ -123,9 +123,9 @@ def cell_month_severity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_panel(events: DataFrame, cap: DataFrame | None = None,
-                  cells: DataFrame | None = None) -> DataFrame:
-    """The dense 19-column panel from cleaned events."""
-    sparse = monthly_cell_aggregate(capped_cell_events(events, cap))
+                  cells: DataFrame | None = None, q: float = 0.99) -> DataFrame:
+    """The dense 19-column panel from cleaned events, deaths capped at the ``q`` quantile."""
+    sparse = monthly_cell_aggregate(capped_cell_events(events, cap, q))
     return dense_panel(sparse, SOUTH_GRID, cells=cells)
 
 
@@ -172,3 +172,18 @@ def next_month_label_panel(spark: SparkSession, root: str, test_start: str = DEF
         "month", "cell_id", "split", "deaths", "events", "label", "deaths_lag1",
         "deaths_roll3_sum", F.col("target").cast("int").alias("target"),
     )
+
+
+def feature_panel_parquet_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feature panel as Parquet partitioned by year and read it back.
+
+    A new folder below the shared folder is used unless ``out_dir`` is
+    given, in which case a rerun replaces it.  A write error propagates.
+    """
+    from gridpanel.session import fresh_dir
+    from gridpanel.sources.sinks import write_parquet
+
+    panel = event_feature_panel(spark, root)
+    out = out_dir or fresh_dir(spark, "feature_panel")
+    write_parquet(panel, out, partition_by=["year"])
+    return spark.read.parquet(out).select(*panel.columns)

@@ -28,6 +28,18 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def materialize(df, job: str = "materialized"):
+    """Write ``df`` once as Parquet in a new folder below the shared folder and read it back.
+
+    Used where a result has several readers: the lineage is cut, so readers
+    neither recompute it nor depend on cached blocks of lost executors, and
+    later scans get column pruning and filter pushdown on the written table.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/gridpanel/{job}/{uuid.uuid4().hex}"
