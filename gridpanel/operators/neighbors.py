@@ -37,11 +37,11 @@ from gridpanel.operators.sizing import checked_broadcast
 from gridpanel.session import materialize
 
 # Width of the finest grid, in feature units (features are standardised).
-BASE_WIDTH = 1e-3
+BASE_WIDTH = 4e-3
 # Each level is this many times wider than the one below.
 LEVEL_FACTOR = 4
 # Enough levels for the widest standardised spreads.
-MAX_LEVELS = 14
+MAX_LEVELS = 13
 
 
 def _dist(a: list[Column], b: list[Column]) -> Column:
@@ -119,27 +119,31 @@ class NeighbourSearch:
         return out.withColumn("_cand", F.array_sort(cand)).drop("_near")
 
     def bounds(self) -> DataFrame:
-        """Points with ``_r`` (k-th candidate distance) and ``_cand``; ``_r`` NULL if never bounded."""
+        """Points' keys with ``_r`` (k-th candidate distance) and ``_cand``; ``_r`` NULL if never bounded.
+
+        Each level's result is written once (keys, bound and candidate list
+        only); the points still unbounded are looked up again by key.
+        """
         done = None
-        pending = self.points
+        pending = None
+        ident = [*self.by, *self.keys]
         for level in range(MAX_LEVELS):
-            if level > 0:
-                cells = pending.select(*self.by, self.cell(level).alias("_cell")).distinct()
-                data = self.points.withColumn("_cell", self.cell(level)).join(cells, [*self.by, "_cell"], "left_semi")
-                data = data.drop("_cell")
-                todo = pending.select(*self.keys, *self.by)
-            else:
+            if pending is None:
                 data = self.points
-                todo = None
+            else:
+                todo = self.points.join(pending, ident, "left_semi")
+                cells = todo.select(*self.by, self.cell(level).alias("_cell")).distinct()
+                data = self.points.withColumn("_cell", self.cell(level)).join(
+                    cells, [*self.by, "_cell"], "left_semi").drop("_cell")
             c = self._candidates(level, data)
-            if todo is not None:
-                c = c.join(todo, [*self.by, *self.keys], "left_semi")
-            c = c.withColumn("_r", F.when(F.size("_cand") >= self.k, F.col("_cand")[self.k - 1]["distance"]))
-            c = c.withColumn("_level", F.lit(level))
-            c = materialize(c.drop("_cell"), "neighbour_bounds")
+            if pending is not None:
+                c = c.join(pending, ident, "left_semi")
+            c = c.select(*ident, "_cand",
+                         F.when(F.size("_cand") >= self.k, F.col("_cand")[self.k - 1]["distance"]).alias("_r"))
+            c = materialize(c, "neighbour_bounds")
             ok = c.filter(F.col("_r").isNotNull())
             done = ok if done is None else done.unionByName(ok)
-            pending = c.filter(F.col("_r").isNull()).select(*self.by, *self.keys, *self.features)
+            pending = c.filter(F.col("_r").isNull()).select(*ident)
             if pending.limit(1).count() == 0:
                 return done
         rest = c.filter(F.col("_r").isNull())
@@ -162,7 +166,8 @@ class NeighbourSearch:
 
     def exact(self) -> DataFrame:
         b = self.bounds()
-        queries = b.filter(F.col("_r").isNotNull()).select(
+        queries = b.filter(F.col("_r").isNotNull()).select(*self.by, *self.keys, "_r").join(
+            self.points, [*self.by, *self.keys]).select(
             *self.by, *self.keys, *self.features, "_r", self.level_for(F.col("_r")).alias("_lvl"))
         queries = queries.withColumn("_r", F.col("_r") * F.lit(1 + 1e-12))
         queries = materialize(queries, "neighbour_queries")

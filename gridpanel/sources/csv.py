@@ -69,12 +69,23 @@ def read_csv_table(spark: SparkSession, path: str, header: bool = True,
     return infer_types(null_tokens(read_csv_text(spark, path, header), na_tokens))
 
 
+# A text that never occurs in a cell: set as the reader's NULL token, only an
+# unquoted empty field maps to it, so a quoted empty field stays an empty string.
+_NO_TOKEN = "\ue000"
+
+
 def read_csv_with_schema(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
-    """A headed CSV table under a given schema, white space kept; only an empty field is NULL."""
+    """A headed CSV table under a given schema, as written by ``write_csv``.
+
+    White space is kept; an unquoted empty field is NULL and a quoted empty
+    field the empty string, so every cell reads back as it was written.
+    """
     return (
         spark.read.schema(schema).option("header", str(header).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", _NO_TOKEN)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
