@@ -139,18 +139,17 @@ def approx_distinct_counts(df: DataFrame, table_name: str, columns: list[str] |
     """Distinct counts from HyperLogLog++ sketches, exact for small cardinalities.
 
     One pass builds a sketch per column (a fixed few kilobytes each, merged
-    across partitions).  Columns whose estimate is small are then counted
+    across partitions), keyed by column over the unpivoted values so that
+    each aggregation row holds one sketch.  Columns whose estimate is small are then counted
     exactly, a bounded pass since their distinct values are few; larger
     columns keep the sketch, whose relative error is about 1%.
     """
     columns = columns or df.columns
     spark = df.sparkSession
-    sketch = df.agg(*[
-        F.approx_count_distinct(as_text(df, c), APPROX_RSD).alias(f"_a{i}") for i, c in enumerate(columns)
-    ])
-    entries = ", ".join(f"'{_sql_str(c)}', `_a{i}`" for i, c in enumerate(columns))
-    est = sketch.selectExpr(f"stack({len(columns)}, {entries}) AS (column, approx)")
-    estimates = {r["column"]: r["approx"] for r in est.collect()}
+    sketch = long_values(df, columns).groupBy("column").agg(
+        F.approx_count_distinct("value", APPROX_RSD).alias("approx"))
+    estimates = {c: 0 for c in columns}
+    estimates.update({r["column"]: r["approx"] for r in sketch.collect()})
     small = [c for c in columns if estimates[c] < EXACT_BELOW]
     rows = spark.createDataFrame([(c, int(estimates[c])) for c in columns], "column string, approx bigint")
     if small:
