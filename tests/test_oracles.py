@@ -1,4 +1,4 @@
-"""Event jobs compared with DuckDB statements of the same results over the stored tables."""
+"""Jobs compared with DuckDB statements of the same results over the stored tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import data_root
-from gridpanel.plans import events, events_sql
+from gridpanel.plans import covariates, events, events_sql, heatmap, heatmap_sql, profiling, profiling_sql, race, race_sql
 from gridpanel.testing import compare_in_duckdb, duckdb_connection
 
 CASES = [
@@ -20,11 +20,26 @@ CASES = [
     ("event_grid_cells", events.event_grid_cells, events_sql.EVENT_GRID_CELLS_SQL),
     ("winsorize_deaths", events.winsorize_deaths, events_sql.WINSORIZE_DEATHS_SQL),
     ("cell_month_severity", events.cell_month_severity, events_sql.CELL_MONTH_SEVERITY_SQL),
+    ("spread_deaths_over_months", heatmap.spread_deaths_over_months, heatmap_sql.SPREAD_DEATHS_OVER_MONTHS_SQL),
+    ("spread_deaths_overlap", heatmap.spread_deaths_overlap, heatmap_sql.SPREAD_DEATHS_OVERLAP_SQL),
+    ("observed_month_frames", heatmap.observed_month_frames, heatmap_sql.OBSERVED_MONTH_FRAMES_SQL),
+    ("ever_active_mask", heatmap.ever_active_mask, heatmap_sql.EVER_ACTIVE_MASK_SQL),
+    ("lap_durations_seconds", race.lap_durations_seconds, race_sql.LAP_DURATIONS_SECONDS_SQL),
+    ("session_laps_tagged", race.session_laps_tagged, race_sql.SESSION_LAPS_TAGGED_SQL),
+    ("nearest_weather_per_lap", race.nearest_weather_per_lap, race_sql.NEAREST_WEATHER_PER_LAP_SQL),
+    ("lap_telemetry_summary", race.lap_telemetry_summary, race_sql.LAP_TELEMETRY_SUMMARY_SQL),
+    ("distinct_counts", profiling.distinct_counts, profiling_sql.DISTINCT_COUNTS_SQL),
+    ("sentinel_scan", profiling.sentinel_scan, profiling_sql.SENTINEL_SCAN_SQL),
+    ("replace_sentinels", profiling.replace_sentinels, profiling_sql.REPLACE_SENTINELS_SQL),
+    ("sentinel_free_value_counts", profiling.sentinel_free_value_counts, profiling_sql.SENTINEL_FREE_VALUE_COUNTS_SQL),
+    ("indicator_long_form", covariates.indicator_long_form, profiling_sql.INDICATOR_LONG_FORM_SQL),
 ]
 PANEL_CASES = [
     ("event_feature_panel", events.event_feature_panel, events_sql.EVENT_FEATURE_PANEL_SQL),
     ("active_cells_panel", events.active_cells_panel, events_sql.ACTIVE_CELLS_PANEL_SQL),
     ("panel_class_balance", events.panel_class_balance, events_sql.PANEL_CLASS_BALANCE_SQL),
+    ("heatmap_level_frames", heatmap.heatmap_level_frames, heatmap_sql.HEATMAP_LEVEL_FRAMES_SQL),
+    ("stencil_neighbors", heatmap.stencil_neighbors, heatmap_sql.STENCIL_NEIGHBORS_SQL),
 ]
 
 
