@@ -19,6 +19,7 @@ from gridpanel.operators.panel import (
     temporal_split,
 )
 from gridpanel.operators.quantile import fit_cap, winsorize
+from gridpanel.session import materialize
 from gridpanel.sources.tables import read_table
 
 EVENTS = "conflict_events"
@@ -106,8 +107,12 @@ def capped_cell_events(events: DataFrame, cap: DataFrame | None = None, q: float
 
 
 def severity_table(events: DataFrame) -> DataFrame:
-    """Non-empty (month, cell) rows with capped deaths, event count and class."""
-    df = capped_cell_events(events)
+    """Non-empty (month, cell) rows with capped deaths, event count and class.
+
+    The cleaned events are read twice (the cap, then the aggregate), so they
+    are written once rather than cleaned twice.
+    """
+    df = capped_cell_events(materialize(events, "cleaned_events"))
     agg = df.groupBy("month", "cell_id", "grid_r", "grid_c").agg(
         F.count(F.lit(1)).alias("events"), F.sum("best_w").alias("deaths")
     )
@@ -124,8 +129,14 @@ def cell_month_severity(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_panel(events: DataFrame, cap: DataFrame | None = None,
                   cells: DataFrame | None = None, q: float = 0.99) -> DataFrame:
-    """The dense 19-column panel from cleaned events, deaths capped at the ``q`` quantile."""
-    sparse = monthly_cell_aggregate(capped_cell_events(events, cap, q))
+    """The dense 19-column panel from cleaned events, deaths capped at the ``q`` quantile.
+
+    The cleaned events are written once for their two readers (the cap and
+    the aggregate); the sparse aggregate is written once for its two (the
+    month range and the dense join).
+    """
+    events = materialize(events, "cleaned_events")
+    sparse = materialize(monthly_cell_aggregate(capped_cell_events(events, cap, q)), "cell_month_aggregate")
     return dense_panel(sparse, SOUTH_GRID, cells=cells)
 
 
@@ -140,9 +151,8 @@ def active_cells_panel(spark: SparkSession, root: str) -> DataFrame:
     building the dense months for active cells alone gives the same rows
     without materialising the empty cells at all.
     """
-    events = cleaned_events(spark, root)
-    capped = capped_cell_events(events)
-    sparse = monthly_cell_aggregate(capped)
+    events = materialize(cleaned_events(spark, root), "cleaned_events")
+    sparse = materialize(monthly_cell_aggregate(capped_cell_events(events)), "cell_month_aggregate")
     cells = sparse.select("cell_id").distinct()
     return dense_panel(sparse, SOUTH_GRID, cells=cells)
 

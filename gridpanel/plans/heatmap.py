@@ -25,6 +25,7 @@ from gridpanel.plans.covariates import (
     level_frame_series_scan,
 )
 from gridpanel.plans.events import cleaned_events
+from gridpanel.session import materialize
 from gridpanel.sources.sinks import matrix_lines, write_matrix_files
 
 
@@ -57,14 +58,16 @@ def cell_month_deaths(spread: DataFrame) -> DataFrame:
 def level_rasters(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
     """Dense (month, frame, grid_r, grid_c, deaths, level, level_name, colour) for observed months.
 
-    The zero raster of every observed frame is generated on the executors
-    (frames are a calendar-bounded table, broadcast) and unioned with the
-    sparse sums; one aggregate merges them, so the dense table is shuffled
-    once and no dense-to-sparse join is needed.
+    The sparse sums are computed once (events are cleaned and spread a
+    single time) and the observed months are read from them.  The zero
+    raster of every observed frame is generated on the executors (frames are
+    a calendar-bounded table, broadcast) and unioned with the sparse sums;
+    one aggregate merges them, so the dense table is shuffled once and no
+    dense-to-sparse join is needed.
     """
     spark = spread.sparkSession
-    frames = month_frames(spread).select("month", "frame")
-    sparse = cell_month_deaths(spread)
+    sparse = materialize(cell_month_deaths(spread), "cell_month_deaths")
+    frames = number_months(sparse)
     cells = spark.range(grid.n_cells).select(
         (F.col("id") / grid.cols).cast("int").alias("grid_r"), (F.col("id") % grid.cols).cast("int").alias("grid_c")
     )
@@ -78,6 +81,14 @@ def level_rasters(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
     )
 
 
+def number_months(sparse: DataFrame) -> DataFrame:
+    """Distinct months of the sparse sums numbered from 0; a calendar-bounded table."""
+    from pyspark.sql import Window
+
+    months = sparse.select("month").distinct()
+    return months.withColumn("frame", (F.row_number().over(Window.orderBy("month")) - 1).cast("int"))
+
+
 def heatmap_level_frames(spark: SparkSession, root: str) -> DataFrame:
     return level_rasters(spread_events(cleaned_events(spark, root)))
 
