@@ -4,8 +4,9 @@ A frame is a dense raster.  The four neighbours of every cell come from two
 window functions over the same hash partitioning by frame: north and south
 are the previous and next row within a grid column, east and west the next
 and previous column within a grid row, wrapping around the antimeridian.
-Both windows are satisfied by one exchange on ``frame``, so the raster is
-shuffled once and never multiplied by the number of neighbours.
+Both windows are satisfied by one hash partitioning on ``frame``, so the
+raster moves at most once and is never multiplied by the number of
+neighbours.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ def neighbours(levels: DataFrame, value: str = "level", frame: str = "frame",
     North is row ``grid_r - 1`` and south ``grid_r + 1`` (NULL beyond the
     first and last rows); east is column ``grid_c + 1`` and west
     ``grid_c - 1``, column ``cols - 1`` wrapping to 0.  Rasters must be dense.
+    Both windows are served by one hash partitioning on ``frame``; pass
+    rasters already partitioned that way (as the level rasters are born),
+    or repartition them by frame first, to keep it to that one exchange.
     """
     by_col = Window.partitionBy(frame, "grid_c").orderBy("grid_r")
     by_row = Window.partitionBy(frame, "grid_r").orderBy("grid_c")
@@ -33,7 +37,7 @@ def neighbours(levels: DataFrame, value: str = "level", frame: str = "frame",
     v = F.col(value)
     r, c = F.col("grid_r"), F.col("grid_c")
     last_c = grid.cols - 1
-    return levels.repartition(frame).select(
+    return levels.select(
         "*",
         F.when(r > 0, F.lag(v, 1).over(by_col)).alias("north"),
         F.when(r < grid.rows - 1, F.lead(v, 1).over(by_col)).alias("south"),

@@ -59,11 +59,11 @@ def level_rasters(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
     """Dense (month, frame, grid_r, grid_c, deaths, level, level_name, colour) for observed months.
 
     The sparse sums are computed once (events are cleaned and spread a
-    single time) and the observed months are read from them.  The zero
-    raster of every observed frame is generated on the executors (frames are
-    a calendar-bounded table, broadcast) and unioned with the sparse sums;
-    one aggregate merges them, so the dense table is shuffled once and no
-    dense-to-sparse join is needed.
+    single time) and the observed months are read from them.  The frame
+    table (bounded by the calendar) is hash-partitioned by frame and crossed
+    with the broadcast cell table, so the dense rasters are born partitioned
+    by frame: only the sparse sums move to meet them, and the neighbour
+    windows of the stencil jobs reuse that partitioning without a shuffle.
     """
     spark = spread.sparkSession
     sparse = materialize(cell_month_deaths(spread), "cell_month_deaths")
@@ -71,12 +71,14 @@ def level_rasters(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
     cells = spark.range(grid.n_cells).select(
         (F.col("id") / grid.cols).cast("int").alias("grid_r"), (F.col("id") % grid.cols).cast("int").alias("grid_c")
     )
-    zeros = cells.crossJoin(F.broadcast(frames)).select("month", "grid_r", "grid_c", F.lit(0.0).alias("deaths"))
-    dense = zeros.unionByName(sparse).groupBy("month", "grid_r", "grid_c").agg(F.sum("deaths").alias("deaths"))
-    dense = dense.join(F.broadcast(frames), "month")
-    level = severity_class(F.col("deaths"), HEATMAP_EDGES)
-    return dense.select(
-        "month", "frame", "grid_r", "grid_c", "deaths", level.alias("level"),
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dense = frames.repartition(n_parts, "frame").crossJoin(F.broadcast(cells))
+    sums = sparse.join(F.broadcast(frames), "month").select("frame", "grid_r", "grid_c", "deaths")
+    joined = dense.join(sums, ["frame", "grid_r", "grid_c"], "left")
+    deaths = F.coalesce(F.col("deaths"), F.lit(0.0))
+    level = severity_class(deaths, HEATMAP_EDGES)
+    return joined.select(
+        "month", "frame", "grid_r", "grid_c", deaths.alias("deaths"), level.alias("level"),
         level_name(level).alias("level_name"), level_colour(level).alias("colour"),
     )
 
@@ -184,5 +186,5 @@ def archived_covariates(spark: SparkSession, root: str, grid: GridSpec = NORTH_G
 
 def stencil_from_archived_frames(spark: SparkSession, root: str) -> DataFrame:
     """The stencil training set built from the archived level frames and external rasters."""
-    frames = level_frame_series_scan(spark, root)
+    frames = level_frame_series_scan(spark, root).repartition("frame")
     return stencil.training_set(frames, archived_covariates(spark, root))

@@ -225,3 +225,20 @@ def test_durations_to_seconds(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(duration_seconds(F.col("t"))).collect()]
     assert got == [96.087918, 3600.0, 86401.5, None, None]
+
+
+def test_training_set_drops_each_splits_last_frame_and_takes_next_level(spark):
+    from gridpanel.operators.stencil import training_set
+
+    grid = GridSpec(2, 3, "north")
+    frames = [0, 1, 2, 348, 349, 350, 351, 500]
+    rows = [(f, r, c, float((f + r + c) % 4)) for f in frames for r in range(2) for c in range(3)]
+    levels = spark.createDataFrame(rows, "frame int, grid_r int, grid_c int, level double").repartition("frame")
+    cov = spark.createDataFrame([(0, 0, 0.5, 0.25)], "grid_r int, grid_c int, pop_density double, gdp_per_head double")
+    out = {(r["frame"], r["grid_r"], r["grid_c"]): r for r in training_set(levels, cov, grid=grid).collect()}
+    assert sorted({k[0] for k in out}) == [0, 1, 2, 349, 350]
+    r = out[(2, 0, 0)]
+    assert r["split"] == "train" and r["target"] == ((348 + 0) % 4) / 3
+    assert r["c"] == 2 / 3 and r["n"] is None and r["s"] == 3 / 3 and r["e"] == 3 / 3 and r["w"] == (2 + 2) % 4 / 3
+    assert r["pop_density"] == 0.5 and out[(2, 1, 1)]["pop_density"] is None
+    assert out[(350, 1, 2)]["split"] == "test" and out[(350, 1, 2)]["target"] == ((351 + 3) % 4) / 3
