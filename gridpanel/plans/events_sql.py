@@ -186,3 +186,23 @@ SELECT g.split, g.label, CAST(coalesce(c.n, 0) AS BIGINT) AS rows,
        coalesce(c.n, 0) / sum(coalesce(c.n, 0)) OVER (PARTITION BY g.split) AS share
 FROM g LEFT JOIN c USING (split, label)
 """
+
+# Events capped at the 0.99 quantile of the events whose month falls before the
+# last day of the test-start month, the cap fitted on train months only.
+TRAIN_CAPPED_EVENTS_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL}),
+cap AS (SELECT quantile_cont(best, 0.99) AS cap FROM clean
+        WHERE last_day(CAST(date_start AS DATE)) < last_day(DATE '2022-01-01'))
+SELECT clean.*, least(best, cap) AS best_w, last_day(CAST(date_start AS DATE)) AS month,
+       {_RS} AS grid_r, {_C} AS grid_c, CAST({_RS} AS BIGINT) * 200 + {_C} AS cell_id
+FROM clean, cap
+"""
+
+NEXT_MONTH_LABEL_PANEL_SQL = f"""
+SELECT month, cell_id,
+       CASE WHEN month >= last_day(DATE '2022-01-01') THEN 'test' ELSE 'train' END AS split,
+       deaths, events, label, deaths_lag1, deaths_roll3_sum, CAST(target AS INTEGER) AS target
+FROM (SELECT *, lead(label) OVER (PARTITION BY cell_id ORDER BY month) AS target
+      FROM ({_panel_sql(TRAIN_CAPPED_EVENTS_SQL)}))
+WHERE target IS NOT NULL
+"""

@@ -69,3 +69,41 @@ FROM (UNPIVOT (SELECT * EXCLUDE (indicator_name) FROM country_indicators)
       ON COLUMNS('^y[0-9]{4}$') INTO NAME y VALUE value)
 WHERE value IS NOT NULL AND NOT isnan(value)
 """
+
+
+def _numeric(cols):
+    return [(c, k) for c, k in cols if k in ("bigint", "int", "double")]
+
+
+def _describe(table: str, cols) -> str:
+    parts = []
+    for c, k in _numeric(cols):
+        v = f"CAST({_value(c, k)} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS \"column\", count({v}) AS count, avg({v}) AS mean, "
+            f"stddev_samp({v}) AS std, min({v}) AS min, quantile_cont({v}, 0.25) AS p25, "
+            f"quantile_cont({v}, 0.5) AS p50, quantile_cont({v}, 0.75) AS p75, max({v}) AS max FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+DESCRIBE_COLUMNS_SQL = _describe("census_sample", CENSUS_COLUMNS) + " UNION ALL " + _describe("conflict_events", EVENT_COLUMNS)
+
+_HIST_VALUES = " UNION ALL ".join(
+    f"SELECT 'census_sample' AS table_name, '{c}' AS \"column\", CAST({c} AS DOUBLE) AS value FROM census_sample"
+    for c, _ in _numeric(CENSUS_COLUMNS)
+)
+
+EQUAL_WIDTH_HISTOGRAM_CENSUS_SQL = f"""
+WITH v AS ({_HIST_VALUES}),
+r AS (SELECT table_name, "column",
+             CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+             CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+      FROM v WHERE value IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, (hi - lo) / 15 AS w FROM r),
+c AS (SELECT v.table_name, v."column", CAST(least(floor((value - lo) / w), 14) AS INTEGER) AS bin, count(*) AS n
+      FROM v JOIN w USING (table_name, "column") WHERE value IS NOT NULL GROUP BY ALL)
+SELECT w.table_name, w."column", CAST(b AS INTEGER) AS bin, lo + b * w.w AS bin_lo, lo + (b + 1) * w.w AS bin_hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS rows
+FROM w CROSS JOIN range(15) t(b)
+LEFT JOIN c ON c.table_name = w.table_name AND c."column" = w."column" AND c.bin = t.b
+"""

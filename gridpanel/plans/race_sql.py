@@ -61,3 +61,22 @@ FROM l LEFT JOIN car_telemetry t
  AND l.e IS NOT NULL AND t.sample_date BETWEEN l.s AND l.e
 GROUP BY l.event_key, l.session_type, l.driver, l.lap_number
 """
+
+ENRICH_RACE_SESSIONS_SQL = f"""
+WITH ev AS (SELECT event_key, event_name, event_date FROM race_schedule
+            WHERE event_format IS DISTINCT FROM 'testing'),
+l AS (SELECT l.*, ev.event_name, ev.event_date FROM race_laps l JOIN ev USING (event_key)
+      WHERE l.session_type = 'R'),
+w AS ({NEAREST_WEATHER_PER_LAP_SQL}),
+t AS ({LAP_TELEMETRY_SUMMARY_SQL})
+SELECT l.event_key, l.event_name, l.event_date, l.session_type, l.driver, l.team, l.lap_number,
+       {_seconds('l.lap_start_time')} AS lap_start_time, {_seconds('l.lap_time')} AS lap_time,
+       {_seconds('l.sector1_time')} AS sector1_time, {_seconds('l.sector2_time')} AS sector2_time,
+       {_seconds('l.sector3_time')} AS sector3_time, w.air_temp, w.track_temp, w.humidity,
+       t.avg_speed, t.max_throttle, t.avg_brake
+FROM l
+LEFT JOIN w ON w.event_key = l.event_key AND w.session_type = l.session_type AND w.driver = l.driver
+           AND w.lap_number = l.lap_number
+LEFT JOIN t ON t.event_key = l.event_key AND t.session_type = l.session_type AND t.driver = l.driver
+           AND t.lap_number = l.lap_number
+"""

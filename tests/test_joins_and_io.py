@@ -110,7 +110,7 @@ def test_undersample_gives_equal_classes_and_repeats_for_a_seed(spark):
 def test_oversample_reaches_majority_with_points_on_segments(spark):
     from gridpanel.operators.neighbors import knn
 
-    rows = [(i, lab, float(i), float(lab)) for lab, n in ((0, 20), (1, 8), (2, 6)) for i in range(n)]
+    rows = [(100 * lab + i, lab, float(i), float(lab)) for lab, n in ((0, 20), (1, 8), (2, 6)) for i in range(n)]
     df = spark.createDataFrame(rows, "k int, label int, a double, b double")
     base, m = balance.oversample_quotas(df, ["k"], "label", 42)
     nb = knn(base, ["k"], ["a", "b"], 5, by=["label"]).select("k", "rank", "nb_k")

@@ -33,6 +33,10 @@ CASES = [
     ("replace_sentinels", profiling.replace_sentinels, profiling_sql.REPLACE_SENTINELS_SQL),
     ("sentinel_free_value_counts", profiling.sentinel_free_value_counts, profiling_sql.SENTINEL_FREE_VALUE_COUNTS_SQL),
     ("indicator_long_form", covariates.indicator_long_form, profiling_sql.INDICATOR_LONG_FORM_SQL),
+    ("describe_columns", profiling.describe_columns, profiling_sql.DESCRIBE_COLUMNS_SQL),
+    ("enrich_race_sessions", race.enrich_race_sessions, race_sql.ENRICH_RACE_SESSIONS_SQL),
+    ("census_histogram", lambda spark, root: profiling.equal_width_histogram(spark, root).filter(
+        "table_name = 'census_sample'"), profiling_sql.EQUAL_WIDTH_HISTOGRAM_CENSUS_SQL),
 ]
 PANEL_CASES = [
     ("event_feature_panel", events.event_feature_panel, events_sql.EVENT_FEATURE_PANEL_SQL),
@@ -40,6 +44,7 @@ PANEL_CASES = [
     ("panel_class_balance", events.panel_class_balance, events_sql.PANEL_CLASS_BALANCE_SQL),
     ("heatmap_level_frames", heatmap.heatmap_level_frames, heatmap_sql.HEATMAP_LEVEL_FRAMES_SQL),
     ("stencil_neighbors", heatmap.stencil_neighbors, heatmap_sql.STENCIL_NEIGHBORS_SQL),
+    ("next_month_label_panel", events.next_month_label_panel, events_sql.NEXT_MONTH_LABEL_PANEL_SQL),
 ]
 
 
