@@ -9,6 +9,8 @@ from gridpanel.functions.grid import centre_lat, centre_lon
 from gridpanel.grid import NORTH_GRID, GridSpec
 from gridpanel.operators import geo
 from gridpanel.operators.scale import log_normalize, minmax_scale
+from gridpanel.operators.sizing import checked_broadcast
+from gridpanel.session import materialize
 from gridpanel.sources import rasters
 from gridpanel.sources.tables import read_table
 
@@ -145,14 +147,17 @@ def event_country_match(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned event's containing outline, compared with the country named on the event.
 
     Containment is tested once per distinct point, so repeated coordinates of
-    a busy area cost one test; the per-point answers are joined back by
-    coordinates.
+    a busy area cost one test; the per-point answers are written once and
+    joined back by coordinates.
     """
     from gridpanel.plans.events import cleaned_events
 
     events = cleaned_events(spark, root).select("id", "latitude", "longitude", "country")
     points = events.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat")).distinct()
     located = geo.first_container(geo.locate_points(points, read_table(spark, root, "country_outlines")))
+    # One row per distinct point: broadcast when its size allows, so a busy
+    # area's many events are never shuffled onto one key.
+    located = checked_broadcast(materialize(located, "located_points"))
     j = events.join(
         located, (events.longitude == located.lon) & (events.latitude == located.lat), "left"
     )
