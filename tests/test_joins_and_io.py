@@ -155,3 +155,13 @@ def test_streaming_cleaning_equals_batch_cleaning(spark, scratch):
                                    os.path.join(scratch, "t_ck"))
     got = sorted((str(r["month"]), r["events"], r["deaths"], r["deaths_civilians"]) for r in totals.collect())
     assert got == [("2016-06-30", 1, 0.0, 0.0), ("2019-01-31", 2, 10.0, 3.0)]
+
+
+def test_nearest_reading_carries_across_empty_buckets(spark):
+    left = spark.createDataFrame([(1, 5.0), (1, 15.0), (1, 16.0), (1, 35.0), (1, 9.5), (1, 10.0)], "s int, t double")
+    right = spark.createDataFrame([(1, 10.0, 1.0), (1, 20.0, 2.0), (1, 10.0 + 1e-9, 3.0)], "s int, time double, v double")
+    for width in (1.0, 3.0, 1000.0):
+        got = sorted((r["t"], r["time"], r["v"]) for r in
+                     asof_nearest(left, right, ["s"], "t", "time", ["v"], bucket=width).collect())
+        assert got == [(5.0, 10.0, 1.0), (9.5, 10.0, 1.0), (10.0, 10.0, 1.0), (15.0, 10.0 + 1e-9, 3.0),
+                       (16.0, 20.0, 2.0), (35.0, 20.0, 2.0)], width
