@@ -4,6 +4,8 @@ They are independent checks of the Spark plans in :mod:`gridpanel.plans.profilin
 :mod:`gridpanel.plans.covariates`.
 """
 
+from gridpanel.plans.events_sql import CLEAN_EVENTS_SQL
+
 # Columns of the census sample and of the conflict events, in schema order, with their types.
 CENSUS_COLUMNS = (
     ("age", "bigint"), ("workclass", "string"), ("fnlwgt", "bigint"), ("education", "string"),
@@ -107,3 +109,54 @@ SELECT w.table_name, w."column", CAST(b AS INTEGER) AS bin, lo + b * w.w AS bin_
 FROM w CROSS JOIN range(15) t(b)
 LEFT JOIN c ON c.table_name = w.table_name AND c."column" = w."column" AND c.bin = t.b
 """
+
+# Columns of the lap and telemetry tables, in schema order, with their types.
+LAP_COLUMNS = (
+    ("event_key", "bigint"), ("session_type", "string"), ("driver", "string"), ("driver_number", "string"),
+    ("team", "string"), ("lap_number", "double"), ("stint", "double"), ("lap_time", "string"),
+    ("sector1_time", "string"), ("sector2_time", "string"), ("sector3_time", "string"),
+    ("lap_start_time", "string"), ("lap_start_date", "timestamp_ntz"), ("pit_in_time", "string"),
+    ("pit_out_time", "string"), ("compound", "string"), ("tyre_life", "double"), ("track_status", "string"),
+    ("is_personal_best", "boolean"), ("deleted", "boolean"),
+)
+TELEMETRY_COLUMNS = (
+    ("event_key", "bigint"), ("session_type", "string"), ("driver", "string"), ("sample_date", "timestamp_ntz"),
+    ("speed", "double"), ("rpm", "double"), ("n_gear", "int"), ("throttle", "double"), ("brake", "boolean"),
+    ("drs", "int"),
+)
+
+
+def _profile(table: str, cols) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS \"column\", CAST({i} AS INTEGER) AS position, '{k}' AS type, "
+        f"count(*) AS rows, CAST({len(cols)} AS INTEGER) AS n_columns, count({c}) AS non_null FROM {table}"
+        for i, (c, k) in enumerate(cols)
+    )
+
+
+TABLE_PROFILE_SQL = " UNION ALL ".join([
+    _profile("conflict_events", EVENT_COLUMNS), _profile("census_sample", CENSUS_COLUMNS),
+    _profile("race_laps", LAP_COLUMNS), _profile("car_telemetry", TELEMETRY_COLUMNS),
+])
+
+
+def _moments(table_name: str, source: str, col: str, kind: str) -> str:
+    v = f"CAST({_value(col, kind)} AS DOUBLE)"
+    n = f"count({v})"
+    g1 = f"(avg(power({v} - m, 3)) / power(avg(power({v} - m, 2)), 1.5))"
+    g2 = f"(avg(power({v} - m, 4)) / power(avg(power({v} - m, 2)), 2) - 3)"
+    return (
+        f"SELECT '{table_name}' AS table_name, '{col}' AS \"column\", {n} AS n, avg({v}) AS mean, "
+        f"var_samp({v}) AS variance, stddev_samp({v}) AS std, "
+        f"CASE WHEN {n} < 3 THEN NULL WHEN min({v}) = max({v}) THEN 0.0 "
+        f"ELSE {g1} * sqrt({n} * ({n} - 1.0)) / ({n} - 2.0) END AS skewness, "
+        f"CASE WHEN {n} < 4 THEN NULL WHEN min({v}) = max({v}) THEN 0.0 "
+        f"ELSE (({n} + 1.0) * {g2} + 6) * ({n} - 1.0) / (({n} - 2.0) * ({n} - 3.0)) END AS kurtosis "
+        f"FROM (SELECT *, avg({v}) OVER () AS m FROM {source})"
+    )
+
+
+VALUE_MOMENTS_SQL = " UNION ALL ".join(
+    [_moments("census_sample", "census_sample", c, k) for c, k in _numeric(CENSUS_COLUMNS)]
+    + [_moments("clean_events", f"({CLEAN_EVENTS_SQL})", "best", "double")]
+)

@@ -34,6 +34,8 @@ CASES = [
     ("sentinel_free_value_counts", profiling.sentinel_free_value_counts, profiling_sql.SENTINEL_FREE_VALUE_COUNTS_SQL),
     ("indicator_long_form", covariates.indicator_long_form, profiling_sql.INDICATOR_LONG_FORM_SQL),
     ("describe_columns", profiling.describe_columns, profiling_sql.DESCRIBE_COLUMNS_SQL),
+    ("table_profile", profiling.table_profile, profiling_sql.TABLE_PROFILE_SQL),
+    ("value_moments", profiling.value_moments, profiling_sql.VALUE_MOMENTS_SQL),
     ("enrich_race_sessions", race.enrich_race_sessions, race_sql.ENRICH_RACE_SESSIONS_SQL),
     ("census_histogram", lambda spark, root: profiling.equal_width_histogram(spark, root).filter(
         "table_name = 'census_sample'"), profiling_sql.EQUAL_WIDTH_HISTOGRAM_CENSUS_SQL),
