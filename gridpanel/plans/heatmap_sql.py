@@ -96,3 +96,61 @@ LEFT JOIN l s ON s.frame = l.frame AND s.grid_r = l.grid_r + 1 AND s.grid_c = l.
 LEFT JOIN l e ON e.frame = l.frame AND e.grid_r = l.grid_r AND e.grid_c = (l.grid_c + 1) % 200
 LEFT JOIN l w ON w.frame = l.frame AND w.grid_r = l.grid_r AND w.grid_c = (l.grid_c + 199) % 200
 """
+
+# Every raster file as (file_name, grid_r, grid_c, raw, value): lines at LF with a CR before it dropped,
+# no phantom line after a final line end, fields at commas, decimal numbers as values.
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_RASTER_CELLS = f"""
+WITH lines AS (
+  SELECT file_name, unnest(generate_series(0, len(ls) - 1)) AS grid_r, unnest(ls) AS line
+  FROM (SELECT file_name, string_split(regexp_replace(content, '\\r?\\n$', ''), chr(10)) AS ls FROM raster_files)
+),
+fields AS (
+  SELECT file_name, grid_r, unnest(generate_series(0, len(fs) - 1)) AS grid_c, unnest(fs) AS raw
+  FROM (SELECT file_name, grid_r, string_split(regexp_replace(line, '\\r$', ''), ',') AS fs FROM lines)
+)
+SELECT file_name, CAST(grid_r AS INTEGER) AS grid_r, CAST(grid_c AS INTEGER) AS grid_c, raw,
+       CASE WHEN regexp_matches(raw, '{_DECIMAL}') THEN CAST(raw AS DOUBLE) END AS value
+FROM fields
+"""
+
+STENCIL_FROM_ARCHIVED_FRAMES_SQL = f"""
+WITH cells AS ({_RASTER_CELLS}),
+lv AS (
+  SELECT TRY_CAST(regexp_extract(file_name, '^(?:.*/)?grid_([0-9]+)\\.csv$', 1) AS INTEGER) AS frame,
+         grid_r, grid_c, value / 3.0 AS c
+  FROM cells WHERE regexp_matches(file_name, '^(?:.*/)?grid_([0-9]+)\\.csv$')
+),
+sp AS (SELECT *, CASE WHEN frame BETWEEN 0 AND 348 THEN 'train' WHEN frame BETWEEN 349 AND 432 THEN 'test' END AS split
+       FROM lv),
+ext AS (
+  SELECT file_name, grid_r, grid_c, value, min(value) OVER (PARTITION BY file_name) AS lo,
+         max(value) OVER (PARTITION BY file_name) AS hi
+  FROM cells WHERE file_name IN ('external/pop_density_2000.csv', 'external/gdp_per_head_2000.csv')
+),
+cov AS (
+  SELECT CAST(99 - grid_r AS INTEGER) AS grid_r, grid_c,
+         max(CASE WHEN file_name = 'external/pop_density_2000.csv' THEN s END) AS pop_density,
+         max(CASE WHEN file_name = 'external/gdp_per_head_2000.csv' THEN s END) AS gdp_per_head
+  FROM (SELECT *, CASE WHEN value IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END AS s
+        FROM ext)
+  GROUP BY grid_r, grid_c
+),
+st AS (
+  SELECT x.split, x.frame, x.grid_r, x.grid_c, x.c, n.c AS n, s.c AS s, e.c AS e, w.c AS w,
+         lead(x.c) OVER (PARTITION BY x.split, x.grid_r, x.grid_c ORDER BY x.frame) AS target,
+         lead(x.frame) OVER (PARTITION BY x.split, x.grid_r, x.grid_c ORDER BY x.frame) AS next_frame
+  FROM sp x
+  LEFT JOIN sp n ON n.frame = x.frame AND n.grid_r = x.grid_r - 1 AND n.grid_c = x.grid_c
+  LEFT JOIN sp s ON s.frame = x.frame AND s.grid_r = x.grid_r + 1 AND s.grid_c = x.grid_c
+  LEFT JOIN sp e ON e.frame = x.frame AND e.grid_r = x.grid_r AND e.grid_c = (x.grid_c + 1) % 200
+  LEFT JOIN sp w ON w.frame = x.frame AND w.grid_r = x.grid_r AND w.grid_c = (x.grid_c + 199) % 200
+  WHERE x.split IS NOT NULL
+)
+SELECT st.split, st.frame, st.grid_r, st.grid_c, st.c, st.n, st.s, st.e, st.w, cov.pop_density, cov.gdp_per_head,
+       st.target
+FROM st LEFT JOIN cov ON cov.grid_r = st.grid_r AND cov.grid_c = st.grid_c
+WHERE st.next_frame IS NOT NULL
+"""
+
+RASTER_MATRIX_SCAN_SQL = _RASTER_CELLS

@@ -24,6 +24,8 @@ CASES = [
     ("spread_deaths_overlap", heatmap.spread_deaths_overlap, heatmap_sql.SPREAD_DEATHS_OVERLAP_SQL),
     ("observed_month_frames", heatmap.observed_month_frames, heatmap_sql.OBSERVED_MONTH_FRAMES_SQL),
     ("ever_active_mask", heatmap.ever_active_mask, heatmap_sql.EVER_ACTIVE_MASK_SQL),
+    ("raster_matrix_scan", covariates.raster_matrix_scan, heatmap_sql.RASTER_MATRIX_SCAN_SQL),
+    ("stencil_from_archived_frames", heatmap.stencil_from_archived_frames, heatmap_sql.STENCIL_FROM_ARCHIVED_FRAMES_SQL),
     ("lap_durations_seconds", race.lap_durations_seconds, race_sql.LAP_DURATIONS_SECONDS_SQL),
     ("session_laps_tagged", race.session_laps_tagged, race_sql.SESSION_LAPS_TAGGED_SQL),
     ("nearest_weather_per_lap", race.nearest_weather_per_lap, race_sql.NEAREST_WEATHER_PER_LAP_SQL),
