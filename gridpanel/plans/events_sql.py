@@ -206,3 +206,21 @@ FROM (SELECT *, lead(label) OVER (PARTITION BY cell_id ORDER BY month) AS target
       FROM ({_panel_sql(TRAIN_CAPPED_EVENTS_SQL)}))
 WHERE target IS NOT NULL
 """
+
+# Running totals of the cleaned events per month and south-first cell, uncapped.
+CELL_MONTH_TOTALS_SQL = f"""
+SELECT last_day(CAST(date_start AS DATE)) AS month, CAST({_RS} AS BIGINT) * 200 + {_C} AS cell_id,
+       count(*) AS events, sum(best) AS deaths, sum(deaths_civilians) AS deaths_civilians
+FROM ({CLEAN_EVENTS_SQL}) GROUP BY ALL
+"""
+
+_FEATURES = ("cell_id", "deaths", "events", "deaths_civilians", "deaths_lag1", "events_lag1", "deaths_lag3",
+             "events_lag3", "deaths_lag6", "events_lag6", "deaths_roll3_mean", "deaths_roll3_sum",
+             "events_roll3_mean", "month_num", "year")
+
+STANDARD_SCALE_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, count(*) AS n_train, avg({f}) AS mean, stddev_pop({f}) AS std, "
+    f"CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS divisor "
+    f"FROM ({EVENT_FEATURE_PANEL_SQL}) WHERE month < last_day(DATE '2022-01-01')"
+    for f in _FEATURES
+)

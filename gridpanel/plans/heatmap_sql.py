@@ -154,3 +154,40 @@ WHERE st.next_frame IS NOT NULL
 """
 
 RASTER_MATRIX_SCAN_SQL = _RASTER_CELLS
+
+LEVEL_FRAME_SERIES_SCAN_SQL = f"""
+SELECT TRY_CAST(regexp_extract(file_name, '^(?:.*/)?grid_([0-9]+)\\.csv$', 1) AS INTEGER) AS frame,
+       grid_r, grid_c, value AS level
+FROM ({_RASTER_CELLS}) WHERE regexp_matches(file_name, '^(?:.*/)?grid_([0-9]+)\\.csv$')
+"""
+
+_EXTERNAL = f"""
+SELECT file_name, grid_r, grid_c, value FROM ({_RASTER_CELLS})
+WHERE file_name IN ('external/pop_density_2000.csv', 'external/gdp_per_head_2000.csv')
+"""
+
+MINMAX_SCALE_RASTER_SQL = f"""
+SELECT file_name, grid_r, grid_c, value,
+       CASE WHEN value IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END AS scaled
+FROM (SELECT *, min(value) OVER (PARTITION BY file_name) AS lo, max(value) OVER (PARTITION BY file_name) AS hi
+      FROM ({_EXTERNAL}))
+"""
+
+LOG_NORMALIZE_DENSITY_SQL = f"""
+SELECT file_name, grid_r, grid_c, v AS value,
+       CASE WHEN v > 0 AND vmin IS NOT NULL AND vmax > vmin THEN (ln(v) - ln(vmin)) / (ln(vmax) - ln(vmin)) END AS intensity
+FROM (SELECT *, min(CASE WHEN v > 0 THEN v END) OVER (PARTITION BY file_name) AS vmin,
+             max(v) OVER (PARTITION BY file_name) AS vmax
+      FROM (SELECT file_name, grid_r, grid_c, coalesce(value, 0.0) AS v FROM ({_EXTERNAL})))
+"""
+
+LEVEL_FRAME_FILES_SQL = f"""
+WITH l AS (SELECT frame, grid_r, grid_c, level FROM ({_LEVELS}))
+SELECT 'grid_' || frame || '.csv' AS file_name, grid_r AS line_no,
+       string_agg(printf('%.1f', CAST(level AS DOUBLE)), ',' ORDER BY grid_c) AS line
+FROM l GROUP BY frame, grid_r
+UNION ALL
+SELECT 'union_grid.csv', grid_r, string_agg(a, ',' ORDER BY grid_c)
+FROM (SELECT grid_r, grid_c, CASE WHEN max(level) > 0 THEN '1' ELSE '0' END AS a FROM l GROUP BY grid_r, grid_c)
+GROUP BY grid_r
+"""

@@ -160,3 +160,12 @@ VALUE_MOMENTS_SQL = " UNION ALL ".join(
     [_moments("census_sample", "census_sample", c, k) for c, k in _numeric(CENSUS_COLUMNS)]
     + [_moments("clean_events", f"({CLEAN_EVENTS_SQL})", "best", "double")]
 )
+
+CENSUS_CSV_ROUNDTRIP_SQL = "SELECT * FROM census_sample"
+
+NORMALIZE_COLUMN_NAMES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, CAST({i} AS INTEGER) AS position, '{c}' AS source_name, "
+    f"lower(trim('{c}')) AS name"
+    for table, cols in (("conflict_events", EVENT_COLUMNS), ("census_sample", CENSUS_COLUMNS))
+    for i, (c, _) in enumerate(cols)
+)

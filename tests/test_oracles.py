@@ -7,7 +7,19 @@ import os
 import pytest
 
 from conftest import data_root
-from gridpanel.plans import covariates, events, events_sql, heatmap, heatmap_sql, profiling, profiling_sql, race, race_sql
+from gridpanel.plans import (
+    census,
+    covariates,
+    events,
+    events_sql,
+    heatmap,
+    heatmap_sql,
+    model,
+    profiling,
+    profiling_sql,
+    race,
+    race_sql,
+)
 from gridpanel.testing import compare_in_duckdb, duckdb_connection
 
 CASES = [
@@ -26,6 +38,11 @@ CASES = [
     ("ever_active_mask", heatmap.ever_active_mask, heatmap_sql.EVER_ACTIVE_MASK_SQL),
     ("raster_matrix_scan", covariates.raster_matrix_scan, heatmap_sql.RASTER_MATRIX_SCAN_SQL),
     ("stencil_from_archived_frames", heatmap.stencil_from_archived_frames, heatmap_sql.STENCIL_FROM_ARCHIVED_FRAMES_SQL),
+    ("level_frame_series_scan", covariates.level_frame_series_scan, heatmap_sql.LEVEL_FRAME_SERIES_SCAN_SQL),
+    ("minmax_scale_raster", covariates.minmax_scale_raster, heatmap_sql.MINMAX_SCALE_RASTER_SQL),
+    ("log_normalize_density", covariates.log_normalize_density, heatmap_sql.LOG_NORMALIZE_DENSITY_SQL),
+    ("census_csv_roundtrip", census.census_csv_roundtrip, profiling_sql.CENSUS_CSV_ROUNDTRIP_SQL),
+    ("normalize_column_names", profiling.normalize_column_names, profiling_sql.NORMALIZE_COLUMN_NAMES_SQL),
     ("lap_durations_seconds", race.lap_durations_seconds, race_sql.LAP_DURATIONS_SECONDS_SQL),
     ("session_laps_tagged", race.session_laps_tagged, race_sql.SESSION_LAPS_TAGGED_SQL),
     ("nearest_weather_per_lap", race.nearest_weather_per_lap, race_sql.NEAREST_WEATHER_PER_LAP_SQL),
@@ -49,6 +66,8 @@ PANEL_CASES = [
     ("heatmap_level_frames", heatmap.heatmap_level_frames, heatmap_sql.HEATMAP_LEVEL_FRAMES_SQL),
     ("stencil_neighbors", heatmap.stencil_neighbors, heatmap_sql.STENCIL_NEIGHBORS_SQL),
     ("next_month_label_panel", events.next_month_label_panel, events_sql.NEXT_MONTH_LABEL_PANEL_SQL),
+    ("level_frame_files", heatmap.level_frame_files, heatmap_sql.LEVEL_FRAME_FILES_SQL),
+    ("standard_scale", model.standard_scale, events_sql.STANDARD_SCALE_SQL),
 ]
 
 
