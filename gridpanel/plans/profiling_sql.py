@@ -169,3 +169,28 @@ NORMALIZE_COLUMN_NAMES_SQL = " UNION ALL ".join(
     for table, cols in (("conflict_events", EVENT_COLUMNS), ("census_sample", CENSUS_COLUMNS))
     for i, (c, _) in enumerate(cols)
 )
+
+# Outline vertices from the GeoJSON text: Polygon and MultiPolygon, the ring's closing repeat dropped.
+OUTLINE_VERTICES_SQL = """
+WITH parts AS (
+  SELECT iso_a3_eh, name, 0 AS part_id,
+         TRY_CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][]) AS rings
+  FROM country_outlines WHERE json_extract_string(geometry, '$.type') = 'Polygon'
+  UNION ALL
+  SELECT iso_a3_eh, name, p - 1 AS part_id, polys[p] AS rings
+  FROM (SELECT iso_a3_eh, name, TRY_CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) AS polys
+        FROM country_outlines WHERE json_extract_string(geometry, '$.type') = 'MultiPolygon'),
+       generate_series(1, len(polys)) t(p)
+),
+rings AS (
+  SELECT iso_a3_eh, name, part_id, g - 1 AS ring_id, rings[g] AS ring
+  FROM parts, generate_series(1, len(rings)) t(g)
+),
+open_rings AS (
+  SELECT *, CASE WHEN len(ring) > 1 AND ring[1] = ring[len(ring)] THEN len(ring) - 1 ELSE len(ring) END AS n
+  FROM rings
+)
+SELECT iso_a3_eh, name, CAST(part_id AS INTEGER) AS part_id, CAST(ring_id AS INTEGER) AS ring_id,
+       CAST(v - 1 AS INTEGER) AS vertex_no, ring[v][1] AS lon, ring[v][2] AS lat
+FROM open_rings, generate_series(1, n) t(v)
+"""

@@ -43,6 +43,7 @@ CASES = [
     ("log_normalize_density", covariates.log_normalize_density, heatmap_sql.LOG_NORMALIZE_DENSITY_SQL),
     ("census_csv_roundtrip", census.census_csv_roundtrip, profiling_sql.CENSUS_CSV_ROUNDTRIP_SQL),
     ("normalize_column_names", profiling.normalize_column_names, profiling_sql.NORMALIZE_COLUMN_NAMES_SQL),
+    ("outline_vertices", covariates.outline_vertices, profiling_sql.OUTLINE_VERTICES_SQL),
     ("lap_durations_seconds", race.lap_durations_seconds, race_sql.LAP_DURATIONS_SECONDS_SQL),
     ("session_laps_tagged", race.session_laps_tagged, race_sql.SESSION_LAPS_TAGGED_SQL),
     ("nearest_weather_per_lap", race.nearest_weather_per_lap, race_sql.NEAREST_WEATHER_PER_LAP_SQL),
