@@ -10,6 +10,7 @@ from conftest import data_root
 from gridpanel.plans import (
     census,
     covariates,
+    covariates_sql,
     events,
     events_sql,
     heatmap,
@@ -44,6 +45,9 @@ CASES = [
     ("census_csv_roundtrip", census.census_csv_roundtrip, profiling_sql.CENSUS_CSV_ROUNDTRIP_SQL),
     ("normalize_column_names", profiling.normalize_column_names, profiling_sql.NORMALIZE_COLUMN_NAMES_SQL),
     ("outline_vertices", covariates.outline_vertices, profiling_sql.OUTLINE_VERTICES_SQL),
+    ("cell_country_codes", covariates.cell_country_codes, covariates_sql.CELL_COUNTRY_CODES_SQL),
+    ("indicator_lookup", covariates.indicator_lookup, covariates_sql.INDICATOR_LOOKUP_SQL),
+    ("covariate_grid", covariates.covariate_grid, covariates_sql.COVARIATE_GRID_SQL),
     ("lap_durations_seconds", race.lap_durations_seconds, race_sql.LAP_DURATIONS_SECONDS_SQL),
     ("session_laps_tagged", race.session_laps_tagged, race_sql.SESSION_LAPS_TAGGED_SQL),
     ("nearest_weather_per_lap", race.nearest_weather_per_lap, race_sql.NEAREST_WEATHER_PER_LAP_SQL),
