@@ -7,7 +7,12 @@ outline edge, as an independent check of the latitude-band join in
 
 from gridpanel.plans.profiling_sql import OUTLINE_VERTICES_SQL
 
-_CONTAINING = f"""
+from gridpanel.plans.events_sql import CLEAN_EVENTS_SQL
+
+
+def _containing(points: str, keys: str) -> str:
+    """Rows (keys, iso_a3_eh, name) for every outline strictly containing each point (px, py)."""
+    return f"""
 WITH v AS ({OUTLINE_VERTICES_SQL}),
 e AS (
   SELECT iso_a3_eh, name, part_id, ring_id, lon AS x1, lat AS y1,
@@ -17,13 +22,9 @@ e AS (
   FROM v WINDOW w AS (PARTITION BY name, part_id, ring_id ORDER BY vertex_no
                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ),
-p AS (
-  SELECT CAST(range // 200 AS INTEGER) AS grid_r, CAST(range % 200 AS INTEGER) AS grid_c,
-         89.1e0 - 1.8e0 * CAST(range // 200 AS DOUBLE) AS py, -179.1e0 + 1.8e0 * CAST(range % 200 AS DOUBLE) AS px
-  FROM range(20000)
-),
+p AS ({points}),
 t AS (
-  SELECT p.grid_r, p.grid_c, e.iso_a3_eh, e.name, e.part_id, e.ring_id,
+  SELECT {", ".join("p." + k for k in keys.split(", "))}, e.iso_a3_eh, e.name, e.part_id, e.ring_id,
          ((e.y1 > p.py) <> (e.y2 > p.py))
            AND p.px < e.x1 + (p.py - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) AS crosses,
          ((e.x2 - e.x1) * (p.py - e.y1) = (e.y2 - e.y1) * (p.px - e.x1))
@@ -32,20 +33,27 @@ t AS (
   FROM p JOIN e ON e.n >= 2 AND p.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
 ),
 ring AS (
-  SELECT grid_r, grid_c, iso_a3_eh, name, part_id, ring_id,
+  SELECT {keys}, iso_a3_eh, name, part_id, ring_id,
          count(*) FILTER (WHERE crosses) % 2 = 1 AS odd, bool_or(on_edge) AS on_edge
   FROM t GROUP BY ALL
 ),
 part AS (
-  SELECT grid_r, grid_c, iso_a3_eh, name, part_id,
+  SELECT {keys}, iso_a3_eh, name, part_id,
          bool_or(ring_id = 0 AND odd) AS in_outer, bool_or(ring_id > 0 AND odd) AS in_hole, bool_or(on_edge) AS on_edge
   FROM ring GROUP BY ALL
 )
-SELECT DISTINCT grid_r, grid_c, iso_a3_eh, name FROM part WHERE in_outer AND NOT in_hole AND NOT on_edge
+SELECT DISTINCT {keys}, iso_a3_eh, name FROM part WHERE in_outer AND NOT in_hole AND NOT on_edge
+"""
+
+
+_CENTRES = """
+SELECT CAST(range // 200 AS INTEGER) AS grid_r, CAST(range % 200 AS INTEGER) AS grid_c,
+       89.1e0 - 1.8e0 * CAST(range // 200 AS DOUBLE) AS py, -179.1e0 + 1.8e0 * CAST(range % 200 AS DOUBLE) AS px
+FROM range(20000)
 """
 
 CELL_COUNTRY_CODES_SQL = f"""
-WITH c AS ({_CONTAINING}),
+WITH c AS ({_containing(_CENTRES, "grid_r, grid_c")}),
 first AS (SELECT grid_r, grid_c, min(iso_a3_eh) AS country_code, count(*) AS matches FROM c GROUP BY ALL)
 SELECT g.grid_r, g.grid_c, 89.1e0 - 1.8e0 * g.grid_r AS centre_lat, -179.1e0 + 1.8e0 * g.grid_c AS centre_lon,
        first.country_code, CAST(coalesce(first.matches, 0) AS INTEGER) AS matches
@@ -75,3 +83,14 @@ SELECT CAST(grid_r AS BIGINT) * 200 + grid_c AS cell_id, grid_r, grid_c, centre_
             ELSE (density - min(density) OVER ()) / (max(density) OVER () - min(density) OVER ()) END AS density_norm
 FROM ({_LOOKUP})
 """
+
+EVENT_COUNTRY_MATCH_SQL = f"""
+WITH ev AS (SELECT id, latitude, longitude, country FROM ({CLEAN_EVENTS_SQL})),
+pts AS (SELECT DISTINCT longitude AS px, latitude AS py FROM ev),
+c AS ({_containing("SELECT px, py FROM pts", "px, py")}),
+first AS (SELECT px, py, iso_a3_eh, name,
+                 row_number() OVER (PARTITION BY px, py ORDER BY iso_a3_eh, name) AS rn FROM c)
+SELECT ev.id, ev.latitude, ev.longitude, ev.country, first.iso_a3_eh AS outline_code, first.name AS outline_name,
+       CASE WHEN first.name IS NOT NULL THEN first.name = ev.country END AS same_country
+FROM ev LEFT JOIN first ON first.px = ev.longitude AND first.py = ev.latitude AND first.rn = 1
+"""

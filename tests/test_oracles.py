@@ -48,6 +48,7 @@ CASES = [
     ("cell_country_codes", covariates.cell_country_codes, covariates_sql.CELL_COUNTRY_CODES_SQL),
     ("indicator_lookup", covariates.indicator_lookup, covariates_sql.INDICATOR_LOOKUP_SQL),
     ("covariate_grid", covariates.covariate_grid, covariates_sql.COVARIATE_GRID_SQL),
+    ("event_country_match", covariates.event_country_match, covariates_sql.EVENT_COUNTRY_MATCH_SQL),
     ("lap_durations_seconds", race.lap_durations_seconds, race_sql.LAP_DURATIONS_SECONDS_SQL),
     ("session_laps_tagged", race.session_laps_tagged, race_sql.SESSION_LAPS_TAGGED_SQL),
     ("nearest_weather_per_lap", race.nearest_weather_per_lap, race_sql.NEAREST_WEATHER_PER_LAP_SQL),
