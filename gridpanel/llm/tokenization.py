@@ -27,7 +27,7 @@ from gridpanel.sources.tables import read_table
 
 WORD_END = "</w>"
 #: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 FOUND = StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
