@@ -25,9 +25,9 @@ UNKNOWN = "und"
 #: Letters scored together; a longer run of letters counts as several words.
 WORD_LETTERS = 32
 #: Labelled documents, about, that the piece probabilities are fitted on.
-FIT_ROWS = 4000
+FIT_ROWS = 2000
 FIT_ROUNDS = 3
-#: Distinct words whose scores a task remembers before it starts anew.
+#: Distinct words whose scores a worker remembers before it starts anew.
 REMEMBERED = 500_000
 START_OF_WORD = "▁"
 
@@ -56,23 +56,36 @@ def piece_vocabulary(model_file: str) -> dict[str, int]:
     return {p: k for k, p in enumerate(p for p in pieces if p.removeprefix(START_OF_WORD).isalpha() or p == START_OF_WORD)}
 
 
+def piece_starts(vocabulary: dict[str, int]) -> dict[str, int]:
+    """Piece number of every piece, and -1 for beginnings of pieces that are none themselves."""
+    starts = {p[:k]: -1 for p in vocabulary for k in range(1, len(p))}
+    return starts | vocabulary
+
+
 class Lattice:
-    """Every piece of every segmentation of a list of words, ordered by where it ends."""
+    """Every piece of every segmentation of a list of words, ordered by where it ends.
+
+    A letter that is no piece counts as the piece numbered ``unknown``.
+    """
 
-    def __init__(self, words: list[str], vocabulary: dict[str, int], longest: int):
-        spans, get, unknown = [], vocabulary.get, len(vocabulary)
+    def __init__(self, words: list[str], starts: dict[str, int], unknown: int):
+        spans, get = [], starts.get
         for k, word in enumerate(words):
             word = START_OF_WORD + word
-            for end in range(1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+            for start in range(len(word)):
+                for end in range(start + 1, len(word) + 1):
                     piece = get(word[start:end])
-                    if piece is not None:
-                        spans.append((end, k, start, piece))
-                    elif start == end - 1:
-                        spans.append((end, k, start, unknown))
-        table = np.array(spans, np.int32).reshape(-1, 4)
-        self.ends, self.words, self.starts, self.pieces = table[np.argsort(table[:, 0], kind="stable")].T
-        self.lengths = np.array([len(w) + 1 for w in words], np.int32)
+                    if piece is None or piece < 0:
+                        if end == start + 1:
+                            spans.append(((end << 20 | k) << 8 | start) << 24 | unknown)
+                        if piece is None:
+                            break
+                    else:
+                        spans.append(((end << 20 | k) << 8 | start) << 24 | piece)
+        table = np.sort(np.array(spans, np.int64))
+        self.ends, self.words = table >> 52, table >> 32 & 0xFFFFF
+        self.starts, self.pieces = table >> 24 & 0xFF, table & 0xFFFFFF
+        self.lengths = np.array([len(w) + 1 for w in words], np.int64)
 
     def _steps(self):
         cuts = np.flatnonzero(np.diff(self.ends, prepend=0, append=1 << 30))
@@ -111,11 +124,13 @@ class LanguageModel:
 
     def __init__(self, vocabulary: dict[str, int], languages: list[str], chances: np.ndarray):
         self.vocabulary, self.languages, self.chances = vocabulary, languages, chances
-        self.longest = max(map(len, vocabulary), default=1)
+        self.starts = piece_starts(vocabulary)
+        self.known: dict[str, int] = {}  # both live as long as the worker that holds the model
+        self.table = np.zeros((0, len(languages)))
 
     def scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        lattice = Lattice(words, self.vocabulary, self.longest)
+        lattice = Lattice(words, self.starts, len(self.vocabulary))
         return np.log(lattice.totals(lattice.forward(self.chances)))
 
 
@@ -127,13 +142,14 @@ def fit(word_counts: list[tuple[str, str, int]], vocabulary: dict[str, int], rou
     counts = np.zeros((len(words), len(languages)))
     for lang, word, n in word_counts:
         counts[row[word], column[lang]] += n
-    longest = max(map(len, vocabulary), default=1)
+    starts = piece_starts(vocabulary)
+    parts = [slice(first, first + 20_000) for first in range(0, len(words), 20_000)]
+    lattices = [Lattice(words[part], starts, len(vocabulary)) for part in parts]
     chances = np.full((len(vocabulary) + 1, len(languages)), 1 / (len(vocabulary) + 1))
     for _ in range(rounds if words else 0):
         uses = np.full_like(chances, 0.01)
-        for first in range(0, len(words), 20_000):
-            part = slice(first, first + 20_000)
-            uses += Lattice(words[part], vocabulary, longest).expected(chances, counts[part])
+        for part, lattice in zip(parts, lattices):
+            uses += lattice.expected(chances, counts[part])
         chances = uses / uses.sum(axis=0)
     return LanguageModel(vocabulary, languages, chances)
 
@@ -157,24 +173,23 @@ def learn(rows: DataFrame, model_file: str, text: str = "text", lang: str = "lan
 
 
 class Judge:
-    """Scores whole texts, remembering the words it has met."""
+    """Scores whole texts; the model remembers the words met."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.known: dict[str, int] = {}
-        self.table = np.zeros((0, len(model.languages)))
 
     def log_odds(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Summed log probabilities per text and language, and the number of words of each text."""
         words = [_letters(t.lower()) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known, self.table = {}, self.table[:0]
-        new = list(dict.fromkeys(w for own in words for w in own if w not in self.known))
-        parts = [self.model.scores(new[i:i + 20_000]) for i in range(0, len(new), 20_000)]
-        self.known.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-        self.table = np.concatenate([self.table, *parts])
-        get = self.known.__getitem__
-        sums = [self.table[np.fromiter(map(get, own), np.int64, len(own))].sum(axis=0) for own in words]
+        model = self.model
+        if len(model.known) > REMEMBERED:
+            model.known, model.table = {}, model.table[:0]
+        new = list(dict.fromkeys(w for own in words for w in own if w not in model.known))
+        parts = [model.scores(new[i:i + 20_000]) for i in range(0, len(new), 20_000)]
+        model.known.update(zip(new, range(len(model.table), len(model.table) + len(new))))
+        model.table = np.concatenate([model.table, *parts])
+        get = model.known.__getitem__
+        sums = [model.table[np.fromiter(map(get, own), np.int64, len(own))].sum(axis=0) for own in words]
         return np.array(sums).reshape(len(texts), -1), np.array([len(own) for own in words])
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:

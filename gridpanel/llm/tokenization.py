@@ -26,7 +26,7 @@ from gridpanel.llm.rows import annotate
 from gridpanel.sources.tables import read_table
 
 WORD_END = "</w>"
-#: Distinct words whose ids a task remembers before it starts anew.
+#: Distinct words whose ids a worker remembers before it starts anew.
 REMEMBERED = 500_000
 
 FOUND = StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
@@ -85,9 +85,9 @@ class Automaton:
         self.target, self.place = target, place
         self.inner = {t: i for t, i in vocabulary.items() if i in place and i not in word_ends}
         self.last = {t.removesuffix(WORD_END): i for t, i in vocabulary.items() if i in word_ends}
-        self.reach = defaultdict(int)  # the longest token that starts with these characters
+        self.reach = defaultdict(int)  # the longest token that starts with these four characters
         for token in chain(self.inner, self.last):
-            self.reach[token[:3]] = max(self.reach[token[:3]], len(token))
+            self.reach[token[:4]] = max(self.reach[token[:4]], len(token))
 
     def encode(self, word: str) -> tuple[int, ...]:
         """Token ids of the one accepted path that spells ``word``, written in byte characters."""
@@ -95,7 +95,7 @@ class Automaton:
         n, at, state, size = len(word), 0, self.START, len(word)
         path, dead = [], set()
         while at < n:
-            size = min(size, n - at, reach.get(word[at:at + 3], 2))
+            size = min(size, n - at, reach.get(word[at:at + 4], 3))
             while size:
                 end = at + size
                 token = (last if end == n else inner).get(word[at:end])
@@ -125,6 +125,7 @@ class Tokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.known: dict[str, tuple[int, ...]] = {}  # lives as long as the worker that holds the tokenizer
 
 
 class Coder:
@@ -135,10 +136,12 @@ class Coder:
         self.pieces = regex.compile(tokenizer.split).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, tokenizer.special)) + ")")
         self.characters = byte_characters()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = tokenizer.known
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         characters, encode = self.characters, self.tokenizer.automaton.encode
+        if chunk.isascii() and chunk.isalpha():
+            return encode(chunk)
         return tuple(chain.from_iterable(
             encode("".join([characters[b] for b in piece.encode()])) for piece in self.pieces(chunk)))
 

@@ -27,7 +27,7 @@ def test_forward_sums_all_segmentations():
 def test_expected_uses_match_enumeration():
     vocabulary = {"▁": 0, "a": 1, "aa": 2}
     chances = np.array([[0.4], [0.3], [0.2], [0.1]])
-    lattice = lang.Lattice(["aa"], vocabulary, 2)
+    lattice = lang.Lattice(["aa"], lang.piece_starts(vocabulary), 3)
     uses = lattice.expected(chances, np.array([[10.0]]))[:, 0]
     split, whole = 0.4 * 0.3 * 0.3, 0.4 * 0.2
     share = split / (split + whole)
