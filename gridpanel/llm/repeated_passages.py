@@ -10,6 +10,8 @@ their common extension, which the bytes themselves then confirm.
 
 from __future__ import annotations
 
+from array import array
+from collections import defaultdict
 from functools import cmp_to_key
 from operator import itemgetter
 
@@ -29,7 +31,10 @@ PART = 1 << 19
 PLACE = np.uint64((1 << 20) - 1)
 BASE, WORD = 0x9E3779B97F4A7C15, 1 << 64
 
-SEGMENT = "gram long, content long, id long, size int, begin int, end int, anchor int"
+#: Text of the segments that are ordered together in a task; one k-gram's segments always are.
+TOGETHER = 4 << 20
+
+SEGMENT = "gram long, content long, id long, size int, begin int, end int, anchor int, n int, spread array<int>"
 RANGE = "id long, size int, first int, last int"
 
 
@@ -85,7 +90,8 @@ class Suffixes:
         self.starts = np.cumsum([0, *map(len, texts)]).tolist()
         self.anchors = [s + a for s, a in zip(self.starts, anchors)]
         hashes = PrefixHashes(self.text)
-        self.sums, self.down = hashes.sums.tolist(), hashes.down[: len(self.text) + 1].tolist()
+        self.sums = array("Q", hashes.sums.tobytes())
+        self.down = array("Q", hashes.down[: len(self.text) + 1].tobytes())
 
     def after(self, i: int, j: int) -> int:
         """Bytes that two segments share from their k-grams on."""
@@ -125,19 +131,21 @@ class Suffixes:
         return order, [common(i, j) for i, j in zip(order, order[1:])]
 
 
-def repeated_windows(texts: list[bytes], anchors: list[int], length: int = LENGTH) -> list[np.ndarray]:
-    """For segments around one k-gram: which of each one's windows another segment holds as well.
+def repeated_windows(texts: list[bytes], anchors: list[int], grams: list[int], length: int = LENGTH) -> list[np.ndarray]:
+    """Which windows of each segment another segment around the same k-gram holds as well.
 
     Two windows at the same distance from the k-gram are equal if they share enough text on both sides,
-    that is, if they lie in the same run of both orders.
+    that is, if they lie in the same run of both orders.  Equal ``grams`` must be neighbours.
     """
     count = len(texts)
     suffixes = Suffixes(texts, anchors)
-    ranks, shared = np.empty((2, count), np.int64), []
+    cuts = [0, *(np.flatnonzero(np.diff(grams)) + 1).tolist(), count]
+    ranks, shared = np.empty((2, count), np.int64), np.full((2, count), -1)  # nothing is shared between k-grams
     for k, way in enumerate((1, -1)):
-        order, common = suffixes.ordered(list(range(count)), way)
-        ranks[k, order] = np.arange(count)
-        shared.append(np.array([0, *common]))
+        for first, last in zip(cuts, cuts[1:]):
+            order, common = suffixes.ordered(list(range(first, last)), way)
+            ranks[k, order] = np.arange(first, last)
+            shared[k, first + 1:last] = common
     sizes, places = np.array([len(t) - length + 1 for t in texts]), np.array(anchors)
     found = [np.zeros(n, bool) for n in sizes]
     for before in range(int(places.max()) + 1):
@@ -152,17 +160,31 @@ def repeated_windows(texts: list[bytes], anchors: list[int], length: int = LENGT
     return found
 
 
+def merged(ranges) -> list[int]:
+    """First, last, first, last, ... of sorted [first, last) ranges, joined where they touch."""
+    out: list[int] = []
+    for first, last in ranges:
+        if out and first <= out[-1]:
+            out[-1] = max(out[-1], last)
+        else:
+            out += [first, last]
+    return out
+
+
 def _find_segments(batches, length: int):
     names = [f.split()[0] for f in SEGMENT.split(", ")]
-    kinds = [pa.int64()] * 3 + [pa.int32()] * 4
+    kinds = [pa.int64()] * 3 + [pa.int32()] * 5 + [pa.list_(pa.int32())]
     for batch in batches:
         rows = []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py() or b""
+            text, own = text.as_py() or b"", defaultdict(list)
             for gram, begin, end, anchor in segments(text, length):
                 # Equal segments around equal k-grams agree in two independent hashes.
                 content = xxhash.xxh3_64_intdigest(text[begin:end + length - 1], anchor - begin) - (1 << 63)
-                rows.append((gram, content, key, len(text), begin, end, anchor))
+                own[gram, content].append((begin, end, anchor))
+            for (gram, content), found in own.items():  # text that repeats itself makes one row, not thousands
+                spread = None if len(found) == 1 else merged((b, e + length - 1) for b, e, _ in found)
+                rows.append((gram, content, key, len(text), *found[0], len(found), spread))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
@@ -180,42 +202,35 @@ def _cut_segments(batches, length: int):
 
 def _compare(batches, length: int):
     """Byte ranges of the windows that segments around the same k-gram share; rows come ordered by k-gram."""
-    def ranges(group):
-        if len(group) > 1:
-            for row, marks in zip(group, repeated_windows([r["text"] for r in group], [r["anchor"] for r in group], length)):
-                edges = np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2)
-                if row["n"] == 1:  # segments that occur again are settled already
-                    yield from ((row["id"], row["size"], row["begin"] + int(a), row["begin"] + int(b) + length - 1) for a, b in edges)
+    def ranges(rows):
+        columns = [[r[c] for r in rows] for c in ("text", "anchor", "gram")]
+        for row, marks in zip(rows, repeated_windows(*columns, length)):
+            if row["n"] == 1:  # segments that occur again are settled already
+                for a, b in np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).tolist():
+                    yield row["id"], row["size"], row["begin"] + a, row["begin"] + b + length - 1
 
     def packed(rows):
         kinds = [pa.int64()] + [pa.int32()] * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["id", "size", "first", "last"])
+        found = list(zip(*ranges(rows))) or [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], names=["id", "size", "first", "last"])
 
-    group, found = [], []
+    held, size = [], 0
     for batch in batches:
         for row in batch.to_pylist():
-            if group and row["gram"] != group[0]["gram"]:
-                found += ranges(group)
-                group = []
-            group.append(row)
-        if found:
-            yield packed(found)
-            found = []
-    found += ranges(group)
-    if found:
-        yield packed(found)
+            if size > TOGETHER and row["gram"] != held[-1]["gram"]:
+                yield packed(held)
+                held, size = [], 0
+            held.append(row)
+            size += len(row["text"])
+    if held:
+        yield packed(held)
 
 
 def _remains(text: bytes, ranges: list[dict] | None) -> tuple[int, int, bytes]:
     """Bytes removed, number of removed runs and what is left, given ranges that may overlap."""
-    kept, at, runs, end = [], 0, 0, -1
-    for first, last in sorted(map(itemgetter("first", "last"), ranges or [])):
-        if first > end:
-            runs += 1
-            kept.append(text[at:first])
-        at = end = max(end, last)
-    rest = b"".join(kept) + text[at:]
-    return len(text) - len(rest), runs, rest
+    gone = merged(sorted(map(itemgetter("first", "last"), ranges or [])))
+    rest = b"".join(text[a:b] for a, b in zip([0, *gone[1::2]], [*gone[::2], len(text)]))
+    return len(text) - len(rest), len(gone) // 2, rest
 
 
 def remove_passages(docs: DataFrame, text: str = "text", keep: list[str] | None = None, length: int = LENGTH) -> DataFrame:
@@ -230,12 +245,15 @@ def remove_passages(docs: DataFrame, text: str = "text", keep: list[str] | None
     rows = docs.select(F.struct(*(docs.columns if keep is None else keep)).alias("row"), body.alias("text"))
     texts = rows.select(F.xxhash64("text").alias("id"), F.length("text").alias("size"), "row", "text")
     every = texts.select("id", "text").mapInArrow(lambda b: _find_segments(b, length), SEGMENT)
-    grams = every.groupBy("gram").agg(F.count("*").alias("uses"), (F.min("content") != F.max("content")).alias("mixed"))
+    grams = every.groupBy("gram").agg(F.sum("n").alias("uses"), (F.min("content") != F.max("content")).alias("mixed"))
     several = materialize(every.join(grams.where("uses > 1").drop("uses"), "gram"), "repeated_passages")
     kinds = several.groupBy("gram", "content", "mixed").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "size", "begin", "end", "anchor")).alias("s"))
+        F.sum("n").alias("n"), F.min(F.struct("id", "size", "begin", "end", "anchor")).alias("s"))
+    spread = F.coalesce("spread", F.array("begin", F.col("end") + (length - 1)))
     whole = several.join(kinds.where("n > 1").select("gram", "content"), ["gram", "content"]).select(
-        "id", "size", F.col("begin").alias("first"), (F.col("end") + (length - 1)).cast("int").alias("last"))
+        "id", "size", spread.alias("spread")).select("id", "size", "spread", F.explode(F.sequence(
+            F.lit(0), F.size("spread") - 1, F.lit(2))).alias("k")).select(
+        "id", "size", F.get("spread", F.col("k")).alias("first"), F.get("spread", F.col("k") + 1).alias("last"))
     listed = kinds.where("mixed").groupBy(F.col("s.id").alias("id"), F.col("s.size").alias("size")).agg(
         F.collect_list(F.struct("gram", "n", "s.begin", "s.end", "s.anchor")).alias("listed"))
     cut = listed.join(texts.select("id", "size", "text").dropDuplicates(["id", "size"]), ["id", "size"]).select(
