@@ -260,7 +260,7 @@ def remove_passages(docs: DataFrame, text: str = "text", keep: list[str] | None
         "id", "size", "listed", "text").mapInArrow(lambda b: _cut_segments(b, length),
                                                    "gram long, n long, id long, size int, begin int, anchor int, text binary")
     partial = cut.repartition("gram").sortWithinPartitions("gram").mapInArrow(lambda b: _compare(b, length), RANGE)
-    ranges = whole.unionByName(partial).groupBy("id", "size").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    ranges = whole.unionByName(partial).groupBy("id", "size").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     joined = texts.join(ranges, ["id", "size"], "left").select("row", "text", "ranges")
 
     def remove(batches):
