@@ -151,9 +151,10 @@ def mutual_info_knn(combos: DataFrame, features: list[str], y: str, k: int = 3)
 
     For each row of class c: d = distance to its k-th nearest other row of
     class c along the feature; m = rows of any class within d, itself
-    excluded.  I = ψ(N) − ⟨ψ(N_c)⟩ + ψ(k) − ⟨ψ(m)⟩, floored at 0.  Rows of a
-    class with at most k rows are left out, as the estimator needs k
-    neighbours.  Rows sharing a value share d and m, so the work runs on
+    excluded.  I = ψ(N) − ⟨ψ(N_c)⟩ + ⟨ψ(k)⟩ − ⟨ψ(m)⟩, floored at 0.  Where d is
+    0 because many rows share a value, k is the number of other rows of the
+    class at that value.  A class with at most k rows uses all its other rows;
+    a class of one row has no neighbour and is left out.  Rows sharing a value share d and m, so the work runs on
     (feature, class, value, count) rows taken from the combination table:
     the distance search joins each distinct value with the distinct values
     of its class, never rows with rows.
@@ -164,7 +165,7 @@ def mutual_info_knn(combos: DataFrame, features: list[str], y: str, k: int = 3)
     vals = long.filter(F.col("v").isNotNull() & F.col("y").isNotNull()).groupBy("feature", "y", "v").agg(
         F.sum("rows").alias("c"))
     size = vals.groupBy("feature", "y").agg(F.sum("c").alias("n_y"))
-    vals = vals.join(size, ["feature", "y"]).filter(F.col("n_y") > k)
+    vals = vals.join(size, ["feature", "y"]).filter(F.col("n_y") > 1)
     a = vals.alias("a")
     b = vals.select("feature", "y", F.col("v").alias("v2"), F.col("c").alias("c2"))
     pairs = a.join(b, ["feature", "y"]).withColumn("dist", F.abs(F.col("v") - F.col("v2")))
@@ -172,28 +173,27 @@ def mutual_info_knn(combos: DataFrame, features: list[str], y: str, k: int = 3)
     pairs = pairs.withColumn("cnt", F.when(F.col("dist") == 0, F.col("c2") - 1).otherwise(F.col("c2")))
     run = Window.partitionBy("feature", "y", "v").orderBy("dist").rowsBetween(Window.unboundedPreceding, 0)
     pairs = pairs.withColumn("cum", F.sum("cnt").over(run))
-    kth = pairs.filter(F.col("cum") >= k).groupBy("feature", "y", "v").agg(F.min("dist").alias("d"))
+    wanted = F.least(F.lit(k), F.col("n_y") - 1)
+    kth = pairs.filter(F.col("cum") >= wanted).groupBy("feature", "y", "v").agg(F.min("dist").alias("d"))
     allv = vals.groupBy("feature", "v").agg(F.sum("c").alias("c_all"))
     q = vals.join(kth, ["feature", "y", "v"])
     within = q.alias("q").join(
         allv.select("feature", F.col("v").alias("w"), "c_all"), "feature"
     ).filter(F.abs(F.col("w") - F.col("v")) <= F.col("d"))
-    m = within.groupBy("feature", "y", "v", "c", "n_y").agg((F.sum("c_all") - 1).alias("m"))
+    m = within.groupBy("feature", "y", "v", "c", "n_y", "d").agg((F.sum("c_all") - 1).alias("m"))
     n_total = vals.groupBy("feature").agg(F.sum("c").alias("N"))
     t = m.join(n_total, "feature")
+    used = F.when(F.col("d") == 0, F.col("c") - 1).otherwise(wanted)
     g = t.groupBy("feature").agg(
         F.first("N").alias("N"),
+        (F.sum(F.col("c") * digamma_int(used)) / F.sum("c")).alias("psi_k"),
         (F.sum(F.col("c") * digamma_int(F.col("n_y"))) / F.sum("c")).alias("psi_ny"),
         (F.sum(F.col("c") * digamma_int(F.col("m"))) / F.sum("c")).alias("psi_m"),
     )
-    mi = digamma_int(F.col("N")) - F.col("psi_ny") + F.lit(_digamma_py(k)) - F.col("psi_m")
+    mi = digamma_int(F.col("N")) - F.col("psi_ny") + F.col("psi_k") - F.col("psi_m")
     return _with_position(g.select("feature", F.greatest(mi, F.lit(0.0)).alias("mi")), features)
 
 
-def _digamma_py(n: int) -> float:
-    return -EULER_GAMMA + sum(1.0 / j for j in range(1, n))
-
-
 def _with_position(df: DataFrame, features: list[str]) -> DataFrame:
     pos = df.sparkSession.createDataFrame([(f, i + 1) for i, f in enumerate(features)], "feature string, position int")
     cols = [c for c in df.columns if c != "feature"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.dates import parse_timestamp_text
@@ -127,6 +127,22 @@ def cell_month_severity(spark: SparkSession, root: str) -> DataFrame:
     return severity_table(cleaned_events(spark, root))
 
 
+def deadliest_cell_months(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` cell-months with the most deaths, ranked, with their share of all deaths.
+
+    Ties go to the earlier month, then to the smaller cell.
+    """
+    events = add_cells(add_month(cleaned_events(spark, root)), SOUTH_GRID)
+    totals = materialize(events.groupBy("month", "cell_id").agg(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("best"), F.lit(0.0)).alias("deaths")), "cell_month_totals")
+    order = [F.round("deaths", 9).desc(), F.col("month"), F.col("cell_id")]
+    every = totals.agg(F.sum("deaths")).first()[0] or 0.0
+    share = F.col("deaths") / F.lit(every) if every else F.lit(0.0)
+    return totals.orderBy(*order).limit(n).select(  # the window below orders n rows
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "month", "cell_id", "events", "deaths",
+        share.alias("share")).orderBy("rank")
+
+
 def feature_panel(events: DataFrame, cap: DataFrame | None = None,
                   cells: DataFrame | None = None, q: float = 0.99) -> DataFrame:
     """The dense 19-column panel from cleaned events, deaths capped at the ``q`` quantile.

@@ -23,10 +23,15 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def read_csv_text(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Every field as its exact text, white space kept; only an empty field is NULL."""
+    """Every field as its exact text, white space kept; only an empty field is NULL.
+
+    A quoted field may hold commas, doubled quotes and line ends.
+    """
     return (
         spark.read.option("header", str(header).lower())
         .option("inferSchema", "false")
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -84,6 +89,8 @@ def read_csv_with_schema(spark: SparkSession, path: str, schema, header: bool =
         spark.read.schema(schema).option("header", str(header).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("nullValue", _NO_TOKEN)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed and with an exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-FRAME_FILE_PATTERN = r"^(?:.*/)?grid_([0-9]+)\.csv$"
+FRAME_FILE_PATTERN = r"^(?:.*/)?archive/grid_([0-9]+)\.csv$"
 
 
 def read_matrix_files(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +24,7 @@ def matrix_cells(files: DataFrame, name: str = "file_name", content: str = "cont
     line.  ``value`` is the field as a double when it is a decimal number,
     else NULL.  Positions keep the file's own orientation.
     """
-    body = F.regexp_replace(F.col(content), r"\r?\n$", "")
+    body = F.regexp_replace(F.col(content), r"\r?\n\z", "")
     lines = files.select(F.col(name).alias("file_name"), F.posexplode(F.split(body, "\n")).alias("grid_r", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", r"\r$", ""))
     cells = lines.select(
@@ -37,11 +37,7 @@ def matrix_cells(files: DataFrame, name: str = "file_name", content: str = "cont
 
 
 def frame_series(files: DataFrame, pattern: str = FRAME_FILE_PATTERN) -> DataFrame:
-    """The numbered family ``grid_<n>.csv`` as (frame, grid_r, grid_c, level); other files ignored."""
-    numbered = files.filter(F.col("file_name").rlike(pattern)).withColumn(
-        "frame", F.regexp_extract("file_name", pattern, 1).cast("int")
-    )
-    cells = matrix_cells(numbered).join(
-        numbered.select("file_name", "frame"), "file_name"
-    )
-    return cells.select("frame", "grid_r", "grid_c", F.col("value").alias("level"))
+    """The numbered family ``archive/grid_<n>.csv`` as (frame, grid_r, grid_c, level); other files ignored."""
+    numbered = files.filter(F.col("file_name").rlike(pattern))
+    frame = F.regexp_extract("file_name", pattern, 1).cast("int").alias("frame")
+    return matrix_cells(numbered).select(frame, "grid_r", "grid_c", F.col("value").alias("level"))

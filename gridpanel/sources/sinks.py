@@ -80,11 +80,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write headed CSV keeping leading and trailing white space in every field."""
+    """Write headed CSV keeping white space, quotes and line ends of every field."""
     (
         df.write.mode("overwrite")
         .option("header", str(header).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .csv(path)
     )

@@ -1,10 +1,9 @@
 """Continuous cleaning and cell-month totals of conflict events as they arrive.
 
-Events arrive in ``ingested_at`` order.  Exact repeats share every column,
-``ingested_at`` included, so deduplicating on all columns under a watermark
-on ``ingested_at`` drops a repeat whichever batch it lands in while letting
-the state of old arrivals expire; no row is ever judged late by its
-``date_start``, however old the event.  Progress lives in a checkpoint in
+A row is dropped only if every column equals that of an earlier arrival,
+however long ago that was; no row is ever dropped for being late.  The state
+behind this holds a 128-bit digest of each distinct row, not the row itself,
+and is spread over all tasks.  Progress lives in a checkpoint in
 the shared folder, and each micro-batch is written under its batch id with
 overwrite, so a restart replays an unfinished batch into the same place
 instead of appending it twice.
@@ -21,19 +20,19 @@ from gridpanel.grid import SOUTH_GRID
 from gridpanel.operators import clean as C
 from gridpanel.streaming.upsert import latest_rows, write_batch
 
-# How far arrivals may run out of ingestion order before a repeat is missed.
-ARRIVAL_DISORDER = "7 days"
+def drop_repeats(arrivals: DataFrame) -> DataFrame:
+    """Rows that equal no earlier arrival in every column."""
+    # Hashing skips nulls, so which columns are null goes into the digest as well.
+    cells = [part for c in arrivals.columns for part in (F.col(c).isNull(), F.col(c))]
+    digests = {"_first": F.xxhash64(*cells), "_second": F.xxhash64(F.lit("second"), *cells)}
+    return arrivals.withColumns(digests).dropDuplicates([*digests]).drop(*digests)
 
 
-def clean_stream(raw: DataFrame, disorder: str = ARRIVAL_DISORDER) -> DataFrame:
+def clean_stream(raw: DataFrame) -> DataFrame:
     """The cleaning of :func:`gridpanel.operators.clean.clean_events` on a streaming DataFrame."""
     df = C.normalize_columns(raw)
     C.require_columns(df)
-    # Watermarks need a zoned timestamp; the arrival time is the same instant read as UTC.
-    cols = df.columns
-    df = df.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    df = df.withWatermark("_arrival", disorder).dropDuplicates(cols + ["_arrival"]).drop("_arrival")
-    df = C.filter_valid_coords(df)
+    df = C.filter_valid_coords(drop_repeats(df))
     df = C.parse_dates(df)
     df = C.null_negatives(df)
     df = C.trim_text(df)
