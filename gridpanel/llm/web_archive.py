@@ -17,6 +17,7 @@ from hashlib import sha1
 from urllib.parse import quote
 
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -66,12 +67,20 @@ def _folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def _pack(batches):
+    """The same rows with compressed payloads."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        html = pa.array([compress(h.as_py()) for h in batch["html"]], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("html"), "html", html)
+
+
 def _write(batches, folder: str, file_bytes: int):
     """Write a task's records, in order, to files of about ``file_bytes`` and report them."""
     store, root = _folder(folder)
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
     store.create_dir(posixpath.join(root, "_temporary"), recursive=True)
-    files, out = [], None
+    files, out, unpack = [], None, zstandard.ZstdDecompressor().decompress
 
     for batch in batches:
         for page_id, url, html, refers_to, revisit in zip(*[c.to_pylist() for c in batch.columns]):
@@ -81,7 +90,7 @@ def _write(batches, folder: str, file_bytes: int):
                 number = len(files)
                 files.append([f"_temporary/{attempt}-{number}", f"pages-{task:06d}-{number:04d}.warc.gz", 0, 0])
                 out = store.open_output_stream(posixpath.join(root, files[-1][0]), compression=None)
-            member = gzip.compress(record(page_id, url, html or b"", refers_to, revisit), 6, mtime=0)
+            member = gzip.compress(record(page_id, url, unpack(html), refers_to, revisit), 6, mtime=0)
             out.write(member)
             files[-1][2] += 1
             files[-1][3] += len(member)
@@ -113,7 +122,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("html")))
     shared = rows.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = rows.join(shared, "digest", "left").select(
+    packed = rows.mapInArrow(_pack, rows.schema)  # the payloads move twice, so they travel compressed
+    marked = packed.join(shared, "digest", "left").select(
         "page_id", "url", "html", "refers_to",
         (F.col("refers_to").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("refers_to"))).alias("revisit"))
     ordered = marked.repartitionByRange("url", "page_id").sortWithinPartitions("url", "page_id")
