@@ -9,7 +9,9 @@ the backward pass shares each word's count among its segmentations.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,22 @@ START_OF_WORD = "▁"
 
 FOUND = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
-_letters = regex.compile(r"\p{L}{1,%d}" % WORD_LETTERS).findall
+_ascii_words = re.compile("[a-z]{1,%d}" % WORD_LETTERS).findall
+_all_words = regex.compile(r"\p{L}{1,%d}" % WORD_LETTERS).findall
+
+
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    text = text.lower()
+    return _ascii_words(text) if text.isascii() else _all_words(text)
+
+
+class Numbered(dict):
+    """Numbers words from 0 as they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -125,7 +142,7 @@ class LanguageModel:
     def __init__(self, vocabulary: dict[str, int], languages: list[str], chances: np.ndarray):
         self.vocabulary, self.languages, self.chances = vocabulary, languages, chances
         self.starts = piece_starts(vocabulary)
-        self.known: dict[str, int] = {}  # both live as long as the worker that holds the model
+        self.known = Numbered()  # both live as long as the worker that holds the model
         self.table = np.zeros((0, len(languages)))
 
     def scores(self, words: list[str]) -> np.ndarray:
@@ -162,7 +179,7 @@ def learn(rows: DataFrame, model_file: str, text: str = "text", lang: str = "lan
         found: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for language, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[language].update(_letters(value.lower()))
+                found[language].update(words_of(value))
         rows = [(language, word, n) for language, words in found.items() for word, n in words.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["lang", "word", "n"])
@@ -180,17 +197,16 @@ class Judge:
 
     def log_odds(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Summed log probabilities per text and language, and the number of words of each text."""
-        words = [_letters(t.lower()) for t in texts]
         model = self.model
         if len(model.known) > REMEMBERED:
-            model.known, model.table = {}, model.table[:0]
-        new = list(dict.fromkeys(w for own in words for w in own if w not in model.known))
+            model.known, model.table = Numbered(), model.table[:0]
+        number = model.known.__getitem__
+        rows = [np.fromiter(map(number, own), np.int64, len(own)) for own in map(words_of, texts)]
+        new = list(islice(model.known, len(model.table), None))
         parts = [model.scores(new[i:i + 20_000]) for i in range(0, len(new), 20_000)]
-        model.known.update(zip(new, range(len(model.table), len(model.table) + len(new))))
         model.table = np.concatenate([model.table, *parts])
-        get = model.known.__getitem__
-        sums = [model.table[np.fromiter(map(get, own), np.int64, len(own))].sum(axis=0) for own in words]
-        return np.array(sums).reshape(len(texts), -1), np.array([len(own) for own in words])
+        sums = [model.table[own].sum(axis=0) for own in rows]
+        return np.array(sums).reshape(len(texts), -1), np.array([len(own) for own in rows])
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability among the learned ones."""
