@@ -110,10 +110,9 @@ class CleaningCounts:
     kept: Observation
 
     def as_dict(self) -> dict[str, int]:
-        raw = self.raw.get["rows"]
-        distinct = self.distinct.get["rows"]
-        valid = self.valid.get["rows"]
-        kept = self.kept.get["rows"]
+        # An empty input can leave a metric unset.
+        raw, distinct, valid, kept = (
+            o.get.get("rows") or 0 for o in (self.raw, self.distinct, self.valid, self.kept))
         return {
             "duplicate": raw - distinct,
             "invalid_coordinates": distinct - valid,

@@ -128,39 +128,21 @@ def distinct_counts(df: DataFrame, table_name: str, columns: list[str] | None =
     )
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketch.
-APPROX_RSD = 0.01
-# Columns whose sketch estimate lies below this are counted exactly; the
-# exact count then touches at most this many distinct values per column.
-EXACT_BELOW = 1000
+# log2 of the hashes a sketch keeps: counts are exact up to about 16,000 and within 1% (one deviation) beyond.
+SKETCH_BITS = 14
 
 
 def approx_distinct_counts(df: DataFrame, table_name: str, columns: list[str] | None = None) -> DataFrame:
-    """Distinct counts from HyperLogLog++ sketches, exact for small cardinalities.
-
-    One pass builds a sketch per column (a fixed few kilobytes each, merged
-    across partitions), keyed by column over the unpivoted values so that
-    each aggregation row holds one sketch.  Columns whose estimate is small are then counted
-    exactly, a bounded pass since their distinct values are few; larger
-    columns keep the sketch, whose relative error is about 1%.
-    """
+    """Distinct counts from one theta sketch per column, built in one pass and merged across partitions."""
     columns = columns or df.columns
-    spark = df.sparkSession
-    sketch = long_values(df, columns).groupBy("column").agg(
-        F.approx_count_distinct("value", APPROX_RSD).alias("approx"))
-    estimates = {c: 0 for c in columns}
-    estimates.update({r["column"]: r["approx"] for r in sketch.collect()})
-    small = [c for c in columns if estimates[c] < EXACT_BELOW]
-    rows = spark.createDataFrame([(c, int(estimates[c])) for c in columns], "column string, approx bigint")
-    if small:
-        exact = distinct_counts(df, table_name, small).select("column", F.col("distinct").alias("exact"))
-        rows = rows.join(F.broadcast(exact), "column", "left")
-    else:
-        rows = rows.withColumn("exact", F.lit(None).cast("bigint"))
-    return rows.select(
+    # A sketch skips empty texts, so every value gets a first character.
+    values = long_values(df, columns).select("column", F.concat(F.lit("="), "value").alias("value"))
+    counts = values.groupBy("column").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("value", SKETCH_BITS)).alias("approx"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return F.broadcast(names).join(counts, "column", "left").select(
         F.lit(table_name).alias("table_name"), "column",
-        F.coalesce("exact", "approx").cast("bigint").alias("approx_distinct"),
-    )
+        F.coalesce("approx", F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions.labels import level_colour, level_name
-from gridpanel.plans.heatmap import stencil_training_set
+from gridpanel.plans.heatmap import stencil_rows
 from gridpanel.session import materialize
 
 FEATURES = ["c", "n", "s", "e", "w", "pop_density", "gdp_per_head"]
@@ -55,4 +55,4 @@ def fit_and_predict(stencil: DataFrame, max_iter: int = 30):
 
 def next_month_level_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted next-frame level of every cell in every test frame, as named, coloured heat-map rows."""
-    return fit_and_predict(stencil_training_set(spark, root))[1]
+    return fit_and_predict(stencil_rows(spark, root))[1]

@@ -10,8 +10,9 @@ from gridpanel.grid import NORTH_GRID, GridSpec
 from gridpanel.operators import geo
 from gridpanel.operators.scale import log_normalize, minmax_scale
 from gridpanel.operators.sizing import checked_broadcast
-from gridpanel.session import materialize
+from gridpanel.session import fresh_dir, materialize
 from gridpanel.sources import rasters
+from gridpanel.sources.sinks import matrix_lines, write_matrix_files
 from gridpanel.sources.tables import read_table
 
 GDP = "GDP_PC_USD"
@@ -19,6 +20,13 @@ DENSITY = "POP_DENS_KM2"
 POP_FILE = "external/pop_density_2000.csv"
 GDP_FILE = "external/gdp_per_head_2000.csv"
 EXTERNAL_FILES = (POP_FILE, GDP_FILE)
+# Written raster file -> column of the covariate grid.
+NUMBER_LAYERS = {
+    "gdp_grid_2000.csv": "gdp_2000",
+    "pop_grid_2000.csv": "density_2000",
+    "gdp_grid_normalized.csv": "gdp_norm",
+    "pop_grid_normalized.csv": "density_norm",
+}
 
 
 def grid_centres(spark: SparkSession, grid: GridSpec = NORTH_GRID) -> DataFrame:
@@ -112,9 +120,37 @@ def covariate_table(spark: SparkSession, root: str) -> DataFrame:
     return minmax_scale(cells, "density_2000", "density_norm")
 
 
-def covariate_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Per north-first cell: country code, year-2000 GDP per head and density, both min-max scaled."""
-    return covariate_table(spark, root)
+def raster_lines(cov: DataFrame) -> DataFrame:
+    """Lines of the five covariate layers as headerless CSV matrices, one file each.
+
+    Numbers have nine decimals; a missing value is an empty field.  A code that holds a comma or a double
+    quote is quoted.
+    """
+    code = F.col("country_code")
+    quoted = F.concat(F.lit('"'), F.replace(code, F.lit('"'), F.lit('""')), F.lit('"'))
+    texts = {"country_codes.csv": F.when(code.rlike('[,"]'), quoted).otherwise(code)}
+    for name, column in NUMBER_LAYERS.items():
+        value = F.when(~F.isnan(column), F.col(column)).cast("decimal(38,9)")
+        texts[name] = F.translate(F.format_number(value, 9), ",", "")
+    layers = F.array(*[F.struct(F.lit(name).alias("file_name"), text.alias("text")) for name, text in texts.items()])
+    return matrix_lines(cov.select("grid_r", "grid_c", F.inline(layers)))
+
+
+def covariate_grid(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per north-first cell: country code, year-2000 GDP per head and density, both min-max scaled.
+
+    Each layer is also written as a CSV matrix to ``out_dir``, by default a new folder below the shared one.
+    """
+    cov = materialize(covariate_table(spark, root), "covariate_grid")
+    write_matrix_files(raster_lines(cov), out_dir or fresh_dir(spark, "covariate_rasters"))
+    return cov
+
+
+def covariate_raster_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the covariate layers as CSV matrices for tools that read plain rasters, and return their lines."""
+    lines = materialize(raster_lines(covariate_table(spark, root)), "covariate_raster_lines")
+    write_matrix_files(lines, out_dir or fresh_dir(spark, "covariate_rasters"))
+    return lines
 
 
 def raster_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +188,7 @@ def event_country_match(spark: SparkSession, root: str) -> DataFrame:
     """
     from gridpanel.plans.events import cleaned_events
 
-    events = cleaned_events(spark, root).select("id", "latitude", "longitude", "country")
+    events = materialize(cleaned_events(spark, root).select("id", "latitude", "longitude", "country"), "event_points")
     points = events.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat")).distinct()
     located = geo.first_container(geo.locate_points(points, read_table(spark, root, "country_outlines")))
     # One row per distinct point: broadcast when its size allows, so a busy
@@ -165,22 +201,3 @@ def event_country_match(spark: SparkSession, root: str) -> DataFrame:
         "id", "latitude", "longitude", "country", F.col("code").alias("outline_code"), "outline_name",
         F.when(F.col("outline_name").isNotNull(), F.col("outline_name") == F.col("country")).alias("same_country"),
     )
-
-
-def write_covariate_rasters(spark: SparkSession, root: str, out_dir: str) -> list[str]:
-    """Write the code, value and scaled layers as headerless 100-line CSV files; reruns replace them."""
-    from gridpanel.sources.sinks import matrix_lines, write_matrix_files
-
-    cov = covariate_table(spark, root)
-    layers = {
-        "country_codes.csv": F.col("country_code"),
-        "gdp_grid_2000.csv": F.col("gdp_2000").cast("string"),
-        "pop_grid_2000.csv": F.col("density_2000").cast("string"),
-        "gdp_grid_normalized.csv": F.col("gdp_norm").cast("string"),
-        "pop_grid_normalized.csv": F.col("density_norm").cast("string"),
-    }
-    cells = None
-    for name, value in layers.items():
-        part = cov.select(F.lit(name).alias("file_name"), "grid_r", "grid_c", value.alias("text"))
-        cells = part if cells is None else cells.unionByName(part)
-    return write_matrix_files(matrix_lines(cells), out_dir)

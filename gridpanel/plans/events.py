@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from gridpanel.sources.tables import read_table
 
 EVENTS = "conflict_events"
 DEFAULT_TEST_START = "2022-01-01"
+# The columns that severity and panels are built from.
+MEASURED = ["date_start", "latitude", "longitude", "best", "deaths_civilians"]
+
+log = logging.getLogger(__name__)
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +70,11 @@ def trim_event_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned events (see :func:`gridpanel.operators.clean.clean_events`)."""
-    return cleaned_events(spark, root)
+    """Cleaned events, written once; the rows that each rule removed are logged."""
+    cleaned, counts = C.clean_events_observed(raw_events(spark, root))
+    kept = materialize(cleaned, "clean_events")
+    log.info("Rows by cleaning rule: %s", counts.as_dict())
+    return kept
 
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +121,7 @@ def severity_table(events: DataFrame) -> DataFrame:
     The cleaned events are read twice (the cap, then the aggregate), so they
     are written once rather than cleaned twice.
     """
-    df = capped_cell_events(materialize(events, "cleaned_events"))
+    df = capped_cell_events(materialize(events.select(*MEASURED), "cleaned_events"))
     agg = df.groupBy("month", "cell_id", "grid_r", "grid_c").agg(
         F.count(F.lit(1)).alias("events"), F.sum("best_w").alias("deaths")
     )
@@ -151,7 +160,7 @@ def feature_panel(events: DataFrame, cap: DataFrame | None = None,
     the aggregate); the sparse aggregate is written once for its two (the
     month range and the dense join).
     """
-    events = materialize(events, "cleaned_events")
+    events = materialize(events.select(*MEASURED), "cleaned_events")
     sparse = materialize(monthly_cell_aggregate(capped_cell_events(events, cap, q)), "cell_month_aggregate")
     return dense_panel(sparse, SOUTH_GRID, cells=cells)
 
@@ -167,7 +176,7 @@ def active_cells_panel(spark: SparkSession, root: str) -> DataFrame:
     building the dense months for active cells alone gives the same rows
     without materialising the empty cells at all.
     """
-    events = materialize(cleaned_events(spark, root), "cleaned_events")
+    events = materialize(cleaned_events(spark, root).select(*MEASURED), "cleaned_events")
     sparse = materialize(monthly_cell_aggregate(capped_cell_events(events)), "cell_month_aggregate")
     cells = sparse.select("cell_id").distinct()
     return dense_panel(sparse, SOUTH_GRID, cells=cells)
@@ -186,9 +195,7 @@ def panel_class_balance(spark: SparkSession, root: str, test_start: str = DEFAUL
 def next_month_label_panel(spark: SparkSession, root: str, test_start: str = DEFAULT_TEST_START) -> DataFrame:
     """Leak-free panel: the cap is fitted on train-month events only and the
     target is the cell's label in the following month."""
-    from pyspark.sql import Window
-
-    events = add_month(cleaned_events(spark, root))
+    events = add_month(materialize(cleaned_events(spark, root).select(*MEASURED), "cleaned_events"))
     cut = F.last_day(F.lit(test_start).cast("date"))
     cap = fit_cap(events.filter(F.col("month") < cut))
     panel = temporal_split(feature_panel(events.drop("month"), cap=cap), test_start)

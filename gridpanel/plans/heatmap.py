@@ -25,8 +25,8 @@ from gridpanel.plans.covariates import (
     level_frame_series_scan,
 )
 from gridpanel.plans.events import cleaned_events
-from gridpanel.session import materialize
-from gridpanel.sources.sinks import matrix_lines, write_matrix_files
+from gridpanel.session import fresh_dir, materialize
+from gridpanel.sources.sinks import matrix_lines, write_matrix_files, write_parquet
 
 
 def spread_events(events: DataFrame, mode: str = MONTH_STARTS, grid: GridSpec = NORTH_GRID) -> DataFrame:
@@ -135,15 +135,28 @@ def stencil_covariates(spark: SparkSession, root: str) -> DataFrame:
                       F.col("gdp_norm").alias("gdp_per_head"))
 
 
-def stencil_training_set(spark: SparkSession, root: str) -> DataFrame:
+def stencil_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per split, frame and cell: scaled stencil levels, two covariates and next frame's level."""
     levels = heatmap_level_frames(spark, root).select("frame", "grid_r", "grid_c", "level")
     return stencil.training_set(levels, stencil_covariates(spark, root))
 
 
+def stencil_training_set(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The rows of :func:`stencil_rows`, with a feature and a target table per split written to ``out_dir``.
+
+    The tables share the key (frame, grid_r, grid_c) and lie in ``features/split=<split>`` and
+    ``targets/split=<split>``, by default in a new folder below the shared one.
+    """
+    out = (out_dir or fresh_dir(spark, "stencil_training_set")).rstrip("/")
+    rows = materialize(stencil_rows(spark, root), "stencil_rows")
+    write_parquet(rows.drop("target"), f"{out}/features", partition_by=["split"])
+    write_parquet(rows.select("split", "frame", "grid_r", "grid_c", "target"), f"{out}/targets", partition_by=["split"])
+    return rows
+
+
 # ---------------------------------------------------------------- frame files
 
-def level_file_lines(levels: DataFrame) -> DataFrame:
+def level_file_lines(levels: DataFrame, mask: DataFrame) -> DataFrame:
     """Lines of grid_<frame>.csv for every frame and of union_grid.csv, one row per file line.
 
     Levels print as 0.0 to 3.0 and the union mask as 0 or 1; each line holds
@@ -153,21 +166,20 @@ def level_file_lines(levels: DataFrame) -> DataFrame:
         F.concat(F.lit("grid_"), F.col("frame").cast("string"), F.lit(".csv")).alias("file_name"),
         "grid_r", "grid_c", F.format_string("%.1f", F.col("level").cast("double")).alias("text"),
     )
-    union = levels.groupBy("grid_r", "grid_c").agg(F.max(F.col("level") > 0).alias("_a")).select(
-        F.lit("union_grid.csv").alias("file_name"), "grid_r", "grid_c",
-        F.when(F.col("_a"), "1").otherwise("0").alias("text"),
-    )
+    union = mask.select(
+        F.lit("union_grid.csv").alias("file_name"), "grid_r", "grid_c", F.col("active").cast("string").alias("text"))
     return matrix_lines(frames.unionByName(union))
 
 
-def level_frame_files(spark: SparkSession, root: str) -> DataFrame:
-    levels = heatmap_level_frames(spark, root).select("frame", "grid_r", "grid_c", "level")
-    return level_file_lines(levels)
-
+def level_frame_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every grid_<frame>.csv and union_grid.csv under ``out_dir`` and return their lines.
 
-def write_level_frame_files(spark: SparkSession, root: str, out_dir: str) -> list[str]:
-    """Write every grid_<frame>.csv and union_grid.csv under ``out_dir``; reruns replace them."""
-    return write_matrix_files(level_frame_files(spark, root), out_dir)
+    By default they go to a new folder below the shared one; reruns replace files of the same name.
+    """
+    spread = materialize(spread_events(cleaned_events(spark, root)), "spread_events")
+    lines = materialize(level_file_lines(level_rasters(spread), active_mask(spread)), "level_file_lines")
+    write_matrix_files(lines, out_dir or fresh_dir(spark, "level_frame_files"))
+    return lines
 
 
 def archived_covariates(spark: SparkSession, root: str, grid: GridSpec = NORTH_GRID) -> DataFrame:

@@ -17,7 +17,7 @@ from gridpanel.operators.panel import FEATURE_COLUMNS, class_balance, temporal_s
 from gridpanel.operators.reduce import PCAModel, fit_pca
 from gridpanel.operators.scale import apply_standard, fit_standard
 from gridpanel.plans.events import DEFAULT_TEST_START, cleaned_events, feature_panel
-from gridpanel.session import job_dir, materialize
+from gridpanel.session import fresh_dir, job_dir, materialize
 from gridpanel.sources.sinks import write_parquet
 
 KEYS = ["month", "cell_id"]
@@ -49,9 +49,14 @@ def model_ready(spark: SparkSession, root: str, test_start: str = DEFAULT_TEST_S
     return scaled.select(*KEYS, "split", "label", *SCALED)
 
 
-def model_ready_splits(spark: SparkSession, root: str) -> DataFrame:
-    """Every panel row with its split, label and the 15 features standardised on train."""
-    return model_ready(spark, root)
+def model_ready_splits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every panel row with its split, label and the 15 features standardised on train.
+
+    Runs the whole preprocessing job, which writes its artifacts to ``out_dir`` (by default a new
+    folder below the shared one), and returns the scaled rows as written.
+    """
+    out = run_preprocessing(spark, root, out_dir or fresh_dir(spark, "preprocessing"))["out_dir"]
+    return spark.read.parquet(f"{out}/scaled").select(*KEYS, "split", "label", *SCALED)
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -64,14 +69,24 @@ def scaled_train(spark: SparkSession, root: str) -> DataFrame:
     return model_ready(spark, root).filter(F.col("split") == "train").drop("split")
 
 
-def pca_model(spark: SparkSession, root: str, n_components: int = DEFAULT_COMPONENTS) -> PCAModel:
-    """Components of the scaled train rows; the rows are materialised for the fit's few passes."""
-    return fit_pca(materialize(scaled_train(spark, root)), SCALED, n_components)
+def write_components(scaled: DataFrame, train: DataFrame, out: str, n_components: int) -> PCAModel:
+    """Fit components on ``train``; write their loadings with variance ratios and both splits' projections."""
+    model = fit_pca(train, SCALED, n_components)
+    write_parquet(model.loadings(scaled.sparkSession), f"{out}/pca_loadings")
+    for split in ("train", "test"):
+        write_parquet(model.transform(scaled.filter(F.col("split") == split), KEYS), f"{out}/pca_{split}")
+    return model
+
 
+def pca_projection(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Loadings, eigenvalues and variance ratios of the components of the scaled train rows.
 
-def pca_projection(spark: SparkSession, root: str) -> DataFrame:
-    """Loadings, eigenvalues and variance ratios of the components of the scaled train rows."""
-    return pca_model(spark, root).loadings(spark)
+    Both splits' projections are written beside them in ``out_dir``, by default a new folder.
+    """
+    out = (out_dir or fresh_dir(spark, "pca_projection")).rstrip("/")
+    scaled = materialize(model_ready(spark, root), "scaled")
+    write_components(scaled, scaled.filter(F.col("split") == "train"), out, DEFAULT_COMPONENTS)
+    return spark.read.parquet(f"{out}/pca_loadings")
 
 
 def undersample_balance(spark: SparkSession, root: str, seed: int = balance.DEFAULT_SEED) -> DataFrame:
@@ -114,19 +129,15 @@ def run_preprocessing(spark: SparkSession, root: str, out_dir: str | None = None
     train = scaled.filter(F.col("split") == "train").drop("split")
     if balance_method == "undersample":
         train = balance.undersample(train, KEYS, "label", seed)
-        write_parquet(train, f"{out}/train_balanced")
     elif balance_method == "smote":
         from gridpanel.plans.neighbors import oversample
 
         train = oversample(train, seed=seed)
-        write_parquet(train, f"{out}/train_balanced")
+    # Without balancing the table is empty, so that none of an earlier run stays.
+    write_parquet(train if balance_method else train.filter(F.lit(False)), f"{out}/train_balanced")
     counts = class_balance(scaled.filter(F.col("split") == "train")).filter(F.col("split") == "train")
     write_parquet(counts, f"{out}/class_balance")
-    model = fit_pca(train, SCALED, n_components)
-    write_parquet(model.loadings(spark), f"{out}/pca_loadings")
-    for split in ("train", "test"):
-        part = scaled.filter(F.col("split") == split)
-        write_parquet(model.transform(part, KEYS), f"{out}/pca_{split}")
+    model = write_components(scaled, train, out, n_components)
     config = {
         "test_start": test_start, "winsor_quantile": q, "balance": balance_method,
         "n_components_requested": n_components, "n_components": int(model.components.shape[0]),

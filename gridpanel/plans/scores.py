@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.operators import scores as S
-from gridpanel.plans.heatmap import stencil_training_set
-from gridpanel.session import materialize
+from gridpanel.plans.heatmap import stencil_rows
+from gridpanel.session import fresh_dir, materialize
 from gridpanel.sources.sinks import write_parquet
 
 FEATURES = ["c", "n", "s", "e", "w", "pop_density", "gdp_per_head"]
@@ -26,8 +26,7 @@ def with_level_target(stencil: DataFrame) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
-    st = stencil_training_set(spark, root)
-    return with_level_target(st.filter(F.col("split") == "train"))
+    return with_level_target(stencil_rows(spark, root).filter(F.col("split") == "train"))
 
 
 def combos(spark: SparkSession, root: str) -> DataFrame:
@@ -60,30 +59,32 @@ def mutual_info_knn(spark: SparkSession, root: str) -> DataFrame:
     return S.mutual_info_knn(combos(spark, root), FEATURES, "y", 3)
 
 
-def selections(spark: SparkSession, root: str) -> DataFrame:
+def selections(c: DataFrame) -> DataFrame:
     """(scorer, feature, position, score, selected) for chi2 with k = 5 and mi with k = 10, clamped."""
-    c = combos(spark, root)
     chi = S.select_k_best(S.chi2_scores(c, FEATURES, "y").withColumnRenamed("chi2", "score"),
                           min(CHI2_K, len(FEATURES)))
     mi = S.select_k_best(S.mutual_info_discrete(c, FEATURES, "y").withColumnRenamed("mi", "score"),
                          min(MI_K, len(FEATURES)))
     return chi.select(F.lit("chi2").alias("scorer"), "*").unionByName(
-        mi.select(F.lit("mi").alias("scorer"), "*"))
-
+        mi.select(F.lit("mi").alias("scorer"), "*")).select("scorer", "feature", "position", "score", "selected")
 
-def select_k_best(spark: SparkSession, root: str) -> DataFrame:
-    return selections(spark, root).select("scorer", "feature", "position", "score", "selected")
 
+def select_k_best(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each scorer's scores and choice of features.
 
-def write_selected_stencils(spark: SparkSession, root: str, out_dir: str, scorer: str = "chi2") -> list[str]:
-    """Write train and test stencil rows reduced to the scorer's selected columns, in original order."""
-    chosen = selections(spark, root).filter((F.col("scorer") == scorer) & F.col("selected"))
-    keep = [r["feature"] for r in chosen.orderBy("position").collect()]
-    st = stencil_training_set(spark, root)
-    for split in ("train", "test"):
-        part = st.filter(F.col("split") == split).select("frame", "grid_r", "grid_c", *keep, "target")
-        write_parquet(part, f"{out_dir.rstrip('/')}/{split}")
-    return keep
+    The stencil rows reduced to the chosen columns, in their original order, are written per scorer and
+    split to ``out_dir/<scorer>/split=<split>``, by default in a new folder below the shared one.
+    """
+    out = (out_dir or fresh_dir(spark, "select_k_best")).rstrip("/")
+    rows = materialize(stencil_rows(spark, root), "stencil_rows")
+    train = with_level_target(rows.filter(F.col("split") == "train"))
+    chosen = materialize(selections(materialize(S.combination_counts(train, MATRIX_COLUMNS))), "selections")
+    picks = chosen.filter("selected").orderBy("position").collect()  # at most one row per scorer and feature
+    for scorer in ("chi2", "mi"):
+        keep = [r["feature"] for r in picks if r["scorer"] == scorer]
+        write_parquet(rows.select("split", "frame", "grid_r", "grid_c", *keep, "target"), f"{out}/{scorer}",
+                      partition_by=["split"])
+    return chosen
 
 
 def stencil_feature_scores(spark: SparkSession, root: str) -> DataFrame:
