@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 from gridpanel.session import materialize
 from gridpanel.sources.tables import read_table
 
-#: Shorter units repeat by chance and are left alone.
-MIN_WORDS = 5
+#: Units of fewer characters, white space reduced, repeat by chance and are left alone.
+MIN_CHARACTERS = 8
 
 UNIT = "digest binary, place long, unit int, begin long, end long"
 
 
-def _units(batches, separator: str, min_words: int):
-    """Digest, number and code-point range of every unit of enough words."""
+def _units(batches, separator: str, min_characters: int):
+    """Digest, number and code-point range of every unit of enough characters."""
     for batch in batches:
         found = []
         for place, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             begin = 0
             for number, unit in enumerate((text.as_py() or "").split(separator)):
-                words = unit.lower().split()
-                if len(words) >= min_words:
-                    found.append((md5(" ".join(words).encode()).digest(), place, number, begin, begin + len(unit)))
+                words = " ".join(unit.lower().split())
+                if len(words) >= min_characters:
+                    found.append((md5(words.encode()).digest(), place, number, begin, begin + len(unit)))
                 begin += len(unit) + len(separator)
         if found:
             digest, place, number, first, last = zip(*found)
@@ -40,7 +40,7 @@ def _units(batches, separator: str, min_words: int):
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id", separator: str = "\n",
-                   min_words: int = MIN_WORDS) -> DataFrame:
+                   min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """Cut every unit whose words, in lower case, already occur at a lower rank.
 
     The rank is ``order`` (nulls last), then the row and the place in the text.  Returns ``row`` (all
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id", s
     """
     rows = materialize(docs.select(  # fixes the numbers of the rows
         F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("place")), "repeated_lines")
-    units = rows.select("place", F.col(f"row.{text}")).mapInArrow(lambda b: _units(b, separator, min_words), UNIT)
+    units = rows.select("place", F.col(f"row.{text}")).mapInArrow(lambda b: _units(b, separator, min_characters), UNIT)
     ranks = rows.select("place", F.struct(F.col(f"row.{order}").isNull().alias("last"), F.col(f"row.{order}").alias("order")).alias("rank"))
     units = materialize(units.join(ranks, "place"), "repeated_lines")
     rank = F.struct("rank", "place", "unit")

@@ -7,7 +7,7 @@ import random
 from gridpanel.llm import repeated_lines as rep
 
 
-def walk(rows, min_words=5):
+def walk(rows, min_characters=8):
     seen, out = set(), []
     for i, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
         if text is None:
@@ -15,12 +15,12 @@ def walk(rows, min_words=5):
             continue
         kept, cut, at = [], [], 0
         for line in text.split("\n"):
-            words = tuple(line.lower().split())
-            if len(words) >= min_words and words in seen:
+            words = " ".join(line.lower().split())
+            if len(words) >= min_characters and words in seen:
                 cut.append((at, at + len(line)))
             else:
                 kept.append(line)
-            if len(words) >= min_words:
+            if len(words) >= min_characters:
                 seen.add(words)
             at += len(line) + 1
         out.append((i, "\n".join(kept), cut))
@@ -39,6 +39,13 @@ def test_matches_a_walk_in_order(spark, tmp_path):
     assert sorted(((r.doc_id, r.text, [tuple(x) for x in r.removed]) for r in got), key=key) == walk(rows)
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    lines = ["All rights reserved.", "本网站的所有内容均受版权保护", "Yes."]
+    docs = spark.createDataFrame([(i, "\n".join([f"Page number {i}", *lines])) for i in range(2)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in rep.without_repeats(docs).collect()}
+    assert got == {0: "\n".join(["Page number 0", *lines]), 1: "Page number 1\nYes."}
+
+
 def test_odd_rows_and_clashing_columns(spark, odd_documents):
     out = rep.without_repeats(odd_documents.withColumnsRenamed({"found": "place", "score": "removed"}))
     assert out.columns == ["doc_id", "text", "place", "row", "removed"] and out.count() == odd_documents.count()
