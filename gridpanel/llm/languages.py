@@ -26,8 +26,8 @@ from gridpanel.sources.tables import read_table
 UNKNOWN = "und"
 #: Letters scored together; a longer run of letters counts as several words.
 WORD_LETTERS = 32
-#: Labelled documents, about, that the piece probabilities are fitted on.
-FIT_ROWS = 2000
+#: Labelled documents of each language, about, that its piece probabilities are fitted on.
+FIT_ROWS = 500
 FIT_ROUNDS = 3
 #: Distinct words whose scores a worker remembers before it starts anew.
 REMEMBERED = 500_000
@@ -58,10 +58,15 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def sample_rows(rows: DataFrame, text: str, count: int) -> DataFrame:
-    """About ``count`` of the rows, chosen by a hash of their text (all, if there are fewer)."""
-    share = min(1.0, count / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), text), F.lit(1 << 20)) < round(share * (1 << 20)))
+def sample_rows(rows: DataFrame, text: str, group: str, count: int) -> DataFrame:
+    """About ``count`` rows of each group, chosen by a hash of their text (all, if there are fewer).
+
+    The text with the lowest hash is always chosen, so no group is left out.
+    """
+    hashed = rows.withColumn("hash", F.pmod(F.xxhash64(F.lit("sample"), text), F.lit(1 << 40)))
+    limits = hashed.groupBy(group).agg(
+        F.greatest(F.min("hash"), (F.lit(float(count << 40)) / F.count("*")).cast("long")).alias("limit"))
+    return hashed.join(F.broadcast(limits), group).where("hash <= limit").select(*rows.columns)
 
 
 def piece_vocabulary(model_file: str) -> dict[str, int]:
@@ -172,7 +177,7 @@ def fit(word_counts: list[tuple[str, str, int]], vocabulary: dict[str, int], rou
 
 
 def learn(rows: DataFrame, model_file: str, text: str = "text", lang: str = "lang", fit_rows: int = FIT_ROWS) -> LanguageModel:
-    """Fit a model on about ``fit_rows`` labelled rows; the tasks count their words."""
+    """Fit a model on about ``fit_rows`` labelled rows of each language; the tasks count their words."""
     labelled = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
 
     def count(batches):
@@ -184,7 +189,7 @@ def learn(rows: DataFrame, model_file: str, text: str = "text", lang: str = "lan
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["lang", "word", "n"])
 
-    words = sample_rows(labelled, "text", fit_rows).mapInArrow(count, "lang string, word string, n long")
+    words = sample_rows(labelled, "text", "lang", fit_rows).mapInArrow(count, "lang string, word string, n long")
     totals = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     return fit([tuple(r) for r in totals.toLocalIterator()], piece_vocabulary(model_file))
 

@@ -44,6 +44,13 @@ def test_accuracy_on_documents_not_learned_from(spark, sf01):
     assert np.mean([r.lang == r.lang_pred for r in unseen]) > 0.97
 
 
+def test_rare_languages_are_learned(spark, tokenizers_dir):
+    rows = [(f"common words number {'x' * (i % 30)} {chr(97 + i % 26)}", "en") for i in range(3000)]
+    rows += [("seltene Wörter", "de"), *[("des mots rares", "fr")] * 40]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert lang.learn(docs, lang.piece_model_file(), fit_rows=2).languages == ["de", "en", "fr"]
+
+
 def test_odd_rows_and_tables(spark, odd_documents, tokenizers_dir):
     model = lang.learn(odd_documents.selectExpr("text", "row as lang"), lang.piece_model_file())
     got = {r.row.doc_id: r.found for r in lang.identify(odd_documents, model).collect()}
