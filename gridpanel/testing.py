@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with a DuckDB statement over the same tables."""
+"""Test helpers: the folder of the tables, and comparing a Spark result with a DuckDB statement over them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,14 @@ import os
 import pandas as pd
 
 
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def duckdb_connection(root: str):
     """An in-memory DuckDB with every ``root/*.parquet`` table as a view under its name."""
     import duckdb

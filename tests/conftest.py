@@ -8,14 +8,7 @@ import tempfile
 import pytest
 
 from gridpanel.session import local_session
-
-
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
-    return root
+from gridpanel.testing import data_root
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from conftest import data_root
 from gridpanel.plans import (
     census,
     covariates,
@@ -21,7 +20,7 @@ from gridpanel.plans import (
     race,
     race_sql,
 )
-from gridpanel.testing import compare_in_duckdb, duckdb_connection
+from gridpanel.testing import compare_in_duckdb, data_root, duckdb_connection
 
 CASES = [
     ("dedupe_events", events.dedupe_events, events_sql.DEDUPE_EVENTS_SQL),
