@@ -29,8 +29,10 @@ WORD_LETTERS = 32
 #: Labelled documents of each language, about, that its piece probabilities are fitted on.
 FIT_ROWS = 500
 FIT_ROUNDS = 3
-#: Distinct words whose scores a worker remembers before it starts anew.
-REMEMBERED = 500_000
+#: Scores, one for each word and language, that a worker remembers before it starts anew.
+REMEMBERED = 1_600_000
+#: Probabilities held at once while words are scored: one for each word, letter and language.
+TOGETHER = 2_500_000
 START_OF_WORD = "▁"
 
 FOUND = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
@@ -84,6 +86,12 @@ def piece_starts(vocabulary: dict[str, int]) -> dict[str, int]:
     return starts | vocabulary
 
 
+def portions(words: list[str], languages: int) -> list[list[str]]:
+    """Parts of ``words`` small enough to be scored at once in so many languages."""
+    size = max(1, TOGETHER // ((WORD_LETTERS + 2) * max(1, languages)))
+    return [words[i:i + size] for i in range(0, len(words), size)]
+
+
 class Lattice:
     """Every piece of every segmentation of a list of words, ordered by where it ends.
 
@@ -165,13 +173,13 @@ def fit(word_counts: list[tuple[str, str, int]], vocabulary: dict[str, int], rou
     for lang, word, n in word_counts:
         counts[row[word], column[lang]] += n
     starts = piece_starts(vocabulary)
-    parts = [slice(first, first + 20_000) for first in range(0, len(words), 20_000)]
-    lattices = [Lattice(words[part], starts, len(vocabulary)) for part in parts]
+    lattices = [Lattice(part, starts, len(vocabulary)) for part in portions(words, len(languages))]
+    cuts = np.cumsum([len(lattice.lengths) for lattice in lattices])[:-1]
     chances = np.full((len(vocabulary) + 1, len(languages)), 1 / (len(vocabulary) + 1))
     for _ in range(rounds if words else 0):
         uses = np.full_like(chances, 0.01)
-        for part, lattice in zip(parts, lattices):
-            uses += lattice.expected(chances, counts[part])
+        for lattice, own in zip(lattices, np.split(counts, cuts)):
+            uses += lattice.expected(chances, own)
         chances = uses / uses.sum(axis=0)
     return LanguageModel(vocabulary, languages, chances)
 
@@ -203,13 +211,12 @@ class Judge:
     def log_odds(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Summed log probabilities per text and language, and the number of words of each text."""
         model = self.model
-        if len(model.known) > REMEMBERED:
+        if model.table.size > REMEMBERED:
             model.known, model.table = Numbered(), model.table[:0]
         number = model.known.__getitem__
         rows = [np.fromiter(map(number, own), np.int64, len(own)) for own in map(words_of, texts)]
         new = list(islice(model.known, len(model.table), None))
-        parts = [model.scores(new[i:i + 20_000]) for i in range(0, len(new), 20_000)]
-        model.table = np.concatenate([model.table, *parts])
+        model.table = np.concatenate([model.table, *map(model.scores, portions(new, len(model.languages)))])
         sums = [model.table[own].sum(axis=0) for own in rows]
         return np.array(sums).reshape(len(texts), -1), np.array([len(own) for own in rows])
 

@@ -58,3 +58,15 @@ def test_odd_rows_and_tables(spark, odd_documents, tokenizers_dir):
     assert [tuple(got[i]) for i in (2, 3, 4)] == [("und", 0.0)] * 3
     empty = lang.learn(odd_documents.limit(0).selectExpr("text", "row as lang"), lang.piece_model_file())
     assert {r.found.lang_pred for r in lang.identify(odd_documents, empty).collect()} == {"und"}
+
+
+def test_many_languages_are_scored_in_small_portions():
+    """Two hundred made-up languages, each with a few words of its own."""
+    words = [("l%03d" % k, "".join(chr(97 + (k * 7 + j * (k % 5 + 1) + i) % 26) for j in range(6)), 5) for k in range(200) for i in range(4)]
+    model = lang.fit(words, {c: n for n, c in enumerate("abcdefghijklmnopqrstuvwxyz▁")})
+    own = [w for _, w, _ in words]
+    assert all(len(part) * 34 * 200 <= lang.TOGETHER for part in lang.portions(own, 200))
+    whole = model.scores(own)
+    assert np.allclose(np.concatenate([model.scores(part) for part in lang.portions(own, 200)]), whole)
+    names, _ = lang.Judge(model).predict([own[0]])
+    assert len(names) == 1 and whole.shape == (800, 200)
