@@ -1,78 +1,113 @@
-"""Remove lines or paragraphs that an earlier document, or an earlier place, already holds.
+"""Remove lines and sentences that an earlier document, or an earlier place, already holds.
 
-Units are compared by a digest of their normalised text, grouped over the whole table.  The occurrence
-with the lowest rank stays; the others go, and their places in the original text are reported.
+Units are compared by a digest of their normalised text, grouped over the whole table.  The occurrence with
+the lowest rank stays.  The others go where enough of them follow each other, because short ones repeat by
+chance, and their places in the original text are reported.
 """
 
 from __future__ import annotations
 
+import re
 from hashlib import md5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridpanel.llm.rows import column, join_uneven, whole_row
 from gridpanel.session import materialize
 from gridpanel.sources.tables import read_table
 
-#: Units of fewer characters, white space reduced, repeat by chance and are left alone.
-MIN_CHARACTERS = 8
+#: Characters, white space reduced, that repeated units in a row hold at least to be cut.
+MIN_CHARACTERS = 100
+#: A unit ends with a line, or with a sentence inside a line.
+UNIT_END = r"\n\s*|(?<=[.!?])\s+|(?<=[。！？])"
 
-UNIT = "digest binary, place long, unit int, begin long, end long"
+REMOVED = "array<struct<begin: bigint, end: bigint>>"
 
 
-def _units(batches, separator: str, min_characters: int):
-    """Digest, number and code-point range of every unit of enough characters."""
+def _units(batches, ends: str):
+    """Digest, rank, number, code-point range and length of every unit that is not blank."""
+    find = re.compile(ends).finditer
     for batch in batches:
-        found = []
-        for place, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            begin = 0
-            for number, unit in enumerate((text.as_py() or "").split(separator)):
-                words = " ".join(unit.lower().split())
-                if len(words) >= min_characters:
-                    found.append((md5(words.encode()).digest(), place, number, begin, begin + len(unit)))
-                begin += len(unit) + len(separator)
-        if found:
-            digest, place, number, first, last = zip(*found)
+        digests, rows, numbers, begins, lasts, sizes = [], [], [], [], [], []
+        for row, text in enumerate(batch.column(2)):
+            text = text.as_py() or ""
+            begin = number = 0
+            for end in [*(m.end() for m in find(text)), len(text)]:
+                words = " ".join(text[begin:end].lower().split())
+                if words:
+                    digests.append(md5(words.encode()).digest())
+                    rows.append(row)
+                    numbers.append(number)
+                    begins.append(begin)
+                    lasts.append(end)
+                    sizes.append(len(words))
+                    begin, number = end, number + 1
+        if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digest, pa.binary()), pa.array(place), pa.array(number, pa.int32()), pa.array(first), pa.array(last)],
-                names=["digest", "place", "unit", "begin", "end"])
+                [pa.array(digests, pa.binary()), *(batch.column(k).take(pa.array(rows)) for k in (0, 1)),
+                 *(pa.array(c, pa.int32()) for c in (numbers, begins, lasts, sizes))],
+                names=["digest", "place", "order", "unit", "begin", "end", "size"])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id", separator: str = "\n",
+def _runs(units: list[dict], least: int) -> list[tuple[int, int]]:
+    """Ranges of the units that follow each other and hold ``least`` characters together."""
+    runs: list[list[int]] = []  # number of the last unit, begin, end, characters
+    for unit in sorted(units, key=lambda u: u["unit"]):
+        if runs and runs[-1][0] == unit["unit"] - 1:
+            runs[-1] = [unit["unit"], runs[-1][1], unit["end"], runs[-1][3] + unit["size"]]
+        else:
+            runs.append([unit["unit"], unit["begin"], unit["end"], unit["size"]])
+    return [(begin, end) for _, begin, end, size in runs if size >= least]
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id", ends: str = UNIT_END,
                    min_characters: int = MIN_CHARACTERS) -> DataFrame:
-    """Cut every unit whose words, in lower case, already occur at a lower rank.
+    """Cut runs of units whose words, in lower case, already occur at a lower rank.
 
-    The rank is ``order`` (nulls last), then the row and the place in the text.  Returns ``row`` (all
-    columns), ``text`` without the repeats (a cut unit goes with one separator) and ``removed``, the
-    ordered [begin, end) code-point ranges of the cut units in the original text.  Null texts stay null
-    and a text of repeats alone becomes empty; no row is dropped.
+    ``ends`` is the pattern after which a unit ends; the default cuts sentences and lines, ``"\\n"`` lines only.
+    Runs of fewer than ``min_characters`` stay; with 1 every repeated unit goes.  The rank is ``order`` (nulls
+    last), then the row and the place in the text.  Returns ``row`` (all columns), ``text`` without the repeats
+    and the white space after them, and ``removed``, the ordered [begin, end) code-point ranges that were cut
+    from the original text.  Null texts stay null and a text of repeats alone becomes empty; no row is dropped.
     """
-    rows = materialize(docs.select(  # fixes the numbers of the rows
-        F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("place")), "repeated_lines")
-    units = rows.select("place", F.col(f"row.{text}")).mapInArrow(lambda b: _units(b, separator, min_characters), UNIT)
-    ranks = rows.select("place", F.struct(F.col(f"row.{order}").isNull().alias("last"), F.col(f"row.{order}").alias("order")).alias("rank"))
-    units = materialize(units.join(ranks, "place"), "repeated_lines")
-    rank = F.struct("rank", "place", "unit")
-    firsts = units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeats = units.join(firsts, "digest").where(rank > F.col("first")).groupBy("place").agg(
-        F.array_sort(F.collect_list(F.struct("unit", "begin", "end"))).alias("cut"))
-    every = F.split(F.col(f"row.{text}"), "\\Q" + separator + "\\E", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("cut.unit"))
-    rest = F.array_join(F.transform(kept, lambda i: F.get(every, i)), separator)
-    return rows.join(repeats, "place", "left").select(
-        "row", F.when(F.col("cut").isNull(), F.col(f"row.{text}")).otherwise(rest).alias("text"),
-        F.coalesce(F.transform("cut", lambda c: F.struct(c["begin"].alias("begin"), c["end"].alias("end"))),
-                   F.array().cast("array<struct<begin: bigint, end: bigint>>")).alias("removed"))
+    rows = materialize(docs.select(whole_row(docs.columns), F.monotonically_increasing_id().alias("place")), "repeated_lines")  # fixes the numbers
+    own = rows.select("place", F.col("row")[order].alias("order"), F.col("row")[text].alias("text"))
+    schema = StructType.fromDDL("digest binary, place long, unit int, begin int, end int, size int")
+    schema = StructType([*schema.fields[:2], own.schema["order"], *schema.fields[2:]])
+    units = materialize(own.mapInArrow(lambda b: _units(b, ends), schema), "repeated_lines")
+    rank = F.struct(F.col("order").isNull().alias("last"), "order", "place", "unit")
+    firsts = materialize(units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated_lines")
+    repeats = join_uneven(units, firsts, ["digest"], "n").where(rank > F.col("first")).groupBy("place").agg(
+        F.collect_list(F.struct("unit", "begin", "end", "size")).alias("repeats"))
+    joined = rows.join(repeats, "place", "left").select("row", "repeats")
+    place = docs.columns.index(text)
+
+    def cut(batches):
+        for batch in batches:
+            rest, removed = [], []
+            for value, units in zip(batch.column(0).field(place), batch.column(1).to_pylist()):
+                runs = _runs(units or [], min_characters)
+                value = value.as_py()
+                if runs:
+                    value = "".join(value[a:b] for a, b in zip([0, *(end for _, end in runs)], [*(begin for begin, _ in runs), len(value)]))
+                rest.append(value)
+                removed.append([{"begin": begin, "end": end} for begin, end in runs])
+            kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rest, pa.string()), pa.array(removed, kind)], names=["row", "text", "removed"])
+
+    return joined.mapInArrow(cut, StructType([joined.schema["row"], *StructType.fromDDL(f"text string, removed {REMOVED}").fields]))
 
 
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The same rows and columns, with repeated lines cut from the text."""
+    """The same rows and columns, with repeated passages cut from the text."""
     found = remove_repeats(docs, text)
-    return found.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    return found.select(*[column("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text without lines that earlier documents hold, and where those lines were."""
-    found = remove_repeats(read_table(spark, sf_dir, "documents"))
+    """Each document's text without passages that earlier documents hold, and where those were."""
+    found = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "text", "removed", F.size("removed").alias("n_removed"))
