@@ -24,42 +24,46 @@ MIN_CHARACTERS = 100
 #: A unit ends with a line, or with a sentence inside a line.
 UNIT_END = r"\n\s*|(?<=[.!?])\s+|(?<=[。！？])"
 
+#: Bytes of a unit's digest: enough to keep some 10^12 units apart.
+DIGEST_BYTES = 12
+
 REMOVED = "array<struct<begin: bigint, end: bigint>>"
 
 
-def _units(batches, ends: str):
-    """Digest, rank, number, code-point range and length of every unit that is not blank."""
-    find = re.compile(ends).finditer
+def units_of(text: str, ends: re.Pattern):
+    """(begin, end, normalised words) of every unit that is not blank; blank ones belong to the next."""
+    begin = 0
+    for end in [*(m.end() for m in ends.finditer(text)), len(text)]:
+        words = " ".join(text[begin:end].lower().split())
+        if words:
+            yield begin, end, words
+            begin = end
+
+
+def _digests(batches, ends: re.Pattern):
+    """Digest, rank and number of every unit."""
     for batch in batches:
-        digests, rows, numbers, begins, lasts, sizes = [], [], [], [], [], []
+        digests, rows, numbers = [], [], []
         for row, text in enumerate(batch.column(2)):
-            text = text.as_py() or ""
-            begin = number = 0
-            for end in [*(m.end() for m in find(text)), len(text)]:
-                words = " ".join(text[begin:end].lower().split())
-                if words:
-                    digests.append(md5(words.encode()).digest())
-                    rows.append(row)
-                    numbers.append(number)
-                    begins.append(begin)
-                    lasts.append(end)
-                    sizes.append(len(words))
-                    begin, number = end, number + 1
+            own = [md5(words.encode()).digest()[:DIGEST_BYTES] for _, _, words in units_of(text.as_py() or "", ends)]
+            digests += own
+            rows += [row] * len(own)
+            numbers += range(len(own))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.binary()), *(batch.column(k).take(pa.array(rows)) for k in (0, 1)),
-                 *(pa.array(c, pa.int32()) for c in (numbers, begins, lasts, sizes))],
-                names=["digest", "place", "order", "unit", "begin", "end", "size"])
-
-
-def _runs(units: list[dict], least: int) -> list[tuple[int, int]]:
-    """Ranges of the units that follow each other and hold ``least`` characters together."""
-    runs: list[list[int]] = []  # number of the last unit, begin, end, characters
-    for unit in sorted(units, key=lambda u: u["unit"]):
-        if runs and runs[-1][0] == unit["unit"] - 1:
-            runs[-1] = [unit["unit"], runs[-1][1], unit["end"], runs[-1][3] + unit["size"]]
-        else:
-            runs.append([unit["unit"], unit["begin"], unit["end"], unit["size"]])
+                [pa.array(digests, pa.binary()), *(batch.column(k).take(pa.array(rows)) for k in (0, 1)), pa.array(numbers, pa.int32())],
+                names=["digest", "place", "order", "unit"])
+
+
+def _runs(text: str, repeats: list[int], ends: re.Pattern, least: int) -> list[tuple[int, int]]:
+    """Ranges of the repeated units that follow each other and hold ``least`` characters together."""
+    runs: list[tuple[int, int, int, int]] = []  # number of the last unit, begin, end, characters
+    repeated = set(repeats)
+    for number, (begin, end, words) in enumerate(units_of(text, ends) if repeated else ()):
+        if number in repeated:
+            joined = runs and runs[-1][0] == number - 1
+            _, first, _, size = runs.pop() if joined else (0, begin, 0, 0)
+            runs.append((number, first, end, size + len(words)))
     return [(begin, end) for _, begin, end, size in runs if size >= least]
 
 
@@ -75,22 +79,23 @@ def remove_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id", e
     """
     rows = materialize(docs.select(whole_row(docs.columns), F.monotonically_increasing_id().alias("place")), "repeated_lines")  # fixes the numbers
     own = rows.select("place", F.col("row")[order].alias("order"), F.col("row")[text].alias("text"))
-    schema = StructType.fromDDL("digest binary, place long, unit int, begin int, end int, size int")
-    schema = StructType([*schema.fields[:2], own.schema["order"], *schema.fields[2:]])
-    units = materialize(own.mapInArrow(lambda b: _units(b, ends), schema), "repeated_lines")
+    schema = StructType.fromDDL("digest binary, place long, unit int")
+    schema = StructType([*schema.fields[:2], own.schema["order"], schema["unit"]])
+    ends = re.compile(ends)
+    units = materialize(own.mapInArrow(lambda b: _digests(b, ends), schema), "repeated_lines")
     rank = F.struct(F.col("order").isNull().alias("last"), "order", "place", "unit")
     firsts = materialize(units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated_lines")
     repeats = join_uneven(units, firsts, ["digest"], "n").where(rank > F.col("first")).groupBy("place").agg(
-        F.collect_list(F.struct("unit", "begin", "end", "size")).alias("repeats"))
+        F.collect_list("unit").alias("repeats"))
     joined = rows.join(repeats, "place", "left").select("row", "repeats")
     place = docs.columns.index(text)
 
     def cut(batches):
         for batch in batches:
             rest, removed = [], []
-            for value, units in zip(batch.column(0).field(place), batch.column(1).to_pylist()):
-                runs = _runs(units or [], min_characters)
+            for value, repeats in zip(batch.column(0).field(place), batch.column(1).to_pylist()):
                 value = value.as_py()
+                runs = _runs(value or "", repeats or [], ends, min_characters)
                 if runs:
                     value = "".join(value[a:b] for a, b in zip([0, *(end for _, end in runs)], [*(begin for begin, _ in runs), len(value)]))
                 rest.append(value)
