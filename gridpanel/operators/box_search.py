@@ -1,7 +1,8 @@
 """Exact k nearest neighbours of every row by Euclidean distance, over blocks of similar rows.
 
 Median splits, learned from a bounded sample, deal all rows into blocks that are narrow in the dimensions
-that vary most.  Every block is described by the smallest box around its rows.
+that vary most.  Every block is described by the smallest box around its rows.  Where nearly all rows share a
+value, those that differ get blocks of their own: a single one would stretch the box of an otherwise flat block.
 
 1. Each row is compared with the rest of its own block.  The k-th best distance there bounds the true one.
 2. A block whose box lies farther away than that bound holds no nearer row.  The row visits all others.
@@ -25,7 +26,9 @@ BLOCK_ROWS, MOST_BLOCKS = 512, 1 << 14
 #: Rows from which the splits are learned.
 SAMPLE_ROWS = 100_000
 #: Visiting rows that meet a block in one task, and distances computed at once.
-VISITORS, TOGETHER = 50_000, 1 << 20
+VISITORS, TOGETHER = 50_000, 1 << 18
+#: A row that would visit more blocks first looks for a closer bound.
+FEW_VISITS = 8
 
 
 def median_splits(sample: np.ndarray, blocks: int) -> list[tuple[int, float, int, int]]:
@@ -73,6 +76,12 @@ def leaf_numbers(tree: list[tuple[int, float, int, int]], rows: np.ndarray) -> n
     return leaf
 
 
+def shared_values(sample: np.ndarray) -> np.ndarray:
+    """For each dimension the value that at least nine tenths of the rows share, else NaN."""
+    low, high = np.quantile(sample, [0.05, 0.95], axis=0, method="nearest")
+    return np.where(low == high, low, np.nan)
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
@@ -89,14 +98,20 @@ def nearest(asking: np.ndarray, rows: np.ndarray, k: int, bounds: np.ndarray, de
         part = asking[first:first + step]
         squares = np.zeros((len(part), len(rows)))
         for a, b in zip(part.T, rows.T):
+            if len(b) and (a == b[0]).all() and (b == b[0]).all():
+                continue  # rows of a block often agree in most dimensions
             difference = a[:, None] - b
-            squares += difference * difference
+            difference *= difference
+            squares += difference
         if same:
             squares[np.arange(len(part)), np.arange(first, first + len(part))] = np.inf
+        slack = 2 * 10.0**-decimals
         limit = bounds[first:first + step]
-        if len(rows) > k:
+        within = squares <= ((limit + slack) ** 2)[:, None]
+        if len(rows) > k and np.count_nonzero(within) > 4 * k * len(part):  # the bounds alone leave many to sort
             limit = np.minimum(limit, np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1]))
-        q, r = np.nonzero(squares <= ((limit + 2 * 10.0**-decimals) ** 2)[:, None])
+            within = squares <= ((limit + slack) ** 2)[:, None]
+        q, r = np.divmod(np.flatnonzero(within), max(1, len(rows)))
         distance = np.round(np.sqrt(squares[q, r]), decimals)
         usable = np.isfinite(distance)
         q, r, distance = q[usable], r[usable], distance[usable]
@@ -118,7 +133,14 @@ def _gaps(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 def _reach(rows: np.ndarray, low: np.ndarray, high: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
     """A distance within which each row surely has ``k`` others, from the far corners of the boxes alone."""
-    far = np.sqrt(sum(np.maximum(np.abs(x[:, None] - a), np.abs(x[:, None] - b)) ** 2 for x, a, b in zip(rows.T, low.T, high.T)))
+    if (sizes > k).any():  # one block is enough
+        low, high, sizes = (c[sizes > k] for c in (low, high, sizes))
+    far = np.zeros((len(rows), len(low)))
+    for x, a, b in zip(rows.T, low.T, high.T):
+        far += np.maximum(x[:, None] - a, b - x[:, None]) ** 2
+    far = np.sqrt(far)
+    if (sizes > k).any():
+        return far.min(axis=1)
     order = np.argsort(far, axis=1)
     enough = np.cumsum(sizes[order], axis=1) > k  # the row itself is one of them
     reach = np.take_along_axis(far, order, axis=1)[np.arange(len(rows)), enough.argmax(axis=1)]
@@ -132,18 +154,31 @@ def k_nearest(df: DataFrame, keys: list[str], features: list[str], k: int = 5, d
     ``keys`` identify a row and ``features`` are finite numbers.  Distances are rounded to ``decimals`` and
     ranked by the rounded value; ties go to the smaller neighbour keys.  With fewer than ``k`` other rows all
     are returned.  Without ``exact``, only rows whose own block holds fewer than ``k`` others visit further
-    blocks: distances stay true, but a neighbour just across a border may be missed.  An oversized block, such as one of equal rows, is divided by a hash of the keys.
+    blocks: distances stay true, but a neighbour just across a border may be missed.  An oversized block, such as
+    one of equal rows, is divided by a hash of the keys.
     """
     spark = df.sparkSession
     rows = materialize(df.select(*keys, F.array(*[F.col(f).cast("double") for f in features]).alias("vector")), "neighbour_rows")
     count = rows.count()
     block_rows = max(block_rows, count // MOST_BLOCKS)
-    drawn = rows.sample(min(1.0, SAMPLE_ROWS / max(1, count)), seed=7).select("vector").toPandas()["vector"]
-    tree = median_splits(np.stack(drawn), -(-count // block_rows)) if len(drawn) else []
+    draw = lambda of, n: np.array(
+        of.sample(min(1.0, SAMPLE_ROWS / max(1, n)), seed=7).select("vector").toPandas()["vector"].tolist()).reshape(-1, len(features))
+    sample = draw(rows, count)
+    shared_value = shared_values(sample) if len(sample) else np.full(len(features), np.nan)
+    differs = F.lit(False)
+    for i in np.flatnonzero(~np.isnan(shared_value)):
+        differs |= F.get("vector", F.lit(int(i))) != float(shared_value[i])
+    others = rows.where(differs).count()
+    trees = [median_splits(drawn, -(-n // block_rows)) if len(drawn) else []
+             for drawn, n in ((draw(rows.where(~differs), count - others), count - others), (draw(rows.where(differs), others), others))]
 
     def deal(batches):
         for batch in batches:
-            leaf = leaf_numbers(tree, _matrix(pa.chunked_array([batch.column(len(keys))])))
+            vectors = _matrix(pa.chunked_array([batch.column(len(keys))]))
+            other = ((vectors != shared_value) & ~np.isnan(shared_value)).any(axis=1)
+            leaf = np.zeros(len(vectors), np.int32)
+            leaf[~other] = leaf_numbers(trees[0], vectors[~other])
+            leaf[other] = leaf_numbers(trees[1], vectors[other]) + len(trees[0]) + 1
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], names=[*keys, "vector", "leaf"])
 
     dealt = materialize(rows.mapInArrow(deal, StructType([*rows.schema, StructField("leaf", IntegerType())])), "neighbour_rows")
@@ -181,7 +216,12 @@ def k_nearest(df: DataFrame, keys: list[str], features: list[str], k: int = 5, d
             limit = bounds[part] + 2 * 10.0**-decimals
             close = np.flatnonzero(between <= limit.max(initial=0))
             close = close[close != block]
-            for row, marks in zip(part, _gaps(own[part], low[close], high[close]) <= limit[:, None]):
+            gaps = _gaps(own[part], low[close], high[close])
+            wide = part[(gaps <= limit[:, None]).sum(axis=1) > FEW_VISITS]
+            if len(wide):
+                bounds[wide] = np.minimum(bounds[wide], _reach(own[wide], low, high, sizes, k))
+                limit = bounds[part] + 2 * 10.0**-decimals
+            for row, marks in zip(part, gaps <= limit[:, None]):
                 near[row] = close[marks].astype(np.int32)
         visits = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, near)]).astype(np.int32)), pa.array(np.concatenate(near)))
         pairs = pa.StructArray.from_arrays([*(table[c].combine_chunks().take(pa.array(r)) for c in keys), pa.array(distance)], names=pair.names)
