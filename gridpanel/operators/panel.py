@@ -9,6 +9,7 @@ from gridpanel.functions.dates import month_end
 from gridpanel.functions.grid import point_cell
 from gridpanel.functions.labels import PANEL_EDGES, severity_class
 from gridpanel.grid import SOUTH_GRID, GridSpec
+from gridpanel.operators.gaps import fill_positions
 
 LAGS = (1, 3, 6)
 ROLL = 3
@@ -49,24 +50,14 @@ def monthly_cell_aggregate(events: DataFrame, deaths: str = "best_w") -> DataFra
     )
 
 
-def month_range(sparse: DataFrame, month: str = "month") -> DataFrame:
-    """Every month-end date from the first to the last month present, as a small table."""
-    bounds = sparse.agg(F.min(month).alias("lo"), F.max(month).alias("hi"))
-    return bounds.select(
-        F.explode(
-            F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("_m")
-    ).select(F.last_day("_m").alias(month))
+def month_number(month: Column) -> Column:
+    """Months since the start of year 0, one apart for neighbouring months."""
+    return F.year(month) * 12 + F.month(month) - 1
 
 
-def zero_grid(spark, months: DataFrame, n_cells: int, cells: DataFrame | None = None) -> DataFrame:
-    """Every (month, cell_id) combination; ``months`` is small and broadcast.
-
-    ``cells`` restricts the grid to a subset of cell ids (a one-column table).
-    """
-    if cells is None:
-        cells = spark.range(n_cells).withColumnRenamed("id", "cell_id")
-    return cells.crossJoin(F.broadcast(months))
+def month_of_number(number: Column) -> Column:
+    """The month-end date of a :func:`month_number`."""
+    return F.last_day(F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1)))
 
 
 def _clean_numeric(c: Column) -> Column:
@@ -77,21 +68,19 @@ def dense_panel(sparse: DataFrame, grid: GridSpec = SOUTH_GRID, edges: tuple[flo
                 cells: DataFrame | None = None) -> DataFrame:
     """The 19-column feature panel from the sparse month x cell aggregate.
 
-    The cell ids (at most ``grid.n_cells`` rows) are hash-partitioned by
-    ``cell_id`` first and then crossed with the broadcast month table, so the
-    dense rows are born in their final partitions and are never shuffled.
-    Only the sparse aggregate moves, to meet them in a left join on
-    (cell_id, month), and the per-cell window of lags and rolling values
-    reuses that same partitioning.
+    ``cells`` restricts the grid to a subset of cell ids (a one-column table).
+    Every cell gets each month from the first to the last one of ``sparse``.
+    Only the sparse rows are shuffled, by cell; the empty months are added
+    behind that shuffle, and the windows of lags and rolling values reuse it.
     """
-    spark = sparse.sparkSession
-    months = month_range(sparse)
     if cells is None:
-        cells = spark.range(grid.n_cells).withColumnRenamed("id", "cell_id")
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dense = cells.select("cell_id").repartition(n_parts, "cell_id").crossJoin(F.broadcast(months))
-    measures = sparse.select("cell_id", "month", "deaths", "events", "deaths_civilians", "lat_sum", "lon_sum")
-    merged = dense.join(measures, ["cell_id", "month"], "left")
+        cells = sparse.sparkSession.range(grid.n_cells).withColumnRenamed("id", "cell_id")
+    number = month_number(F.col("month"))
+    months = sparse.agg(F.min(number).alias("first"), F.max(number).alias("last")).where("first is not null")
+    measures = sparse.where(F.col("month").isNotNull()).select(
+        "cell_id", number.alias("_month"), "deaths", "events", "deaths_civilians", "lat_sum", "lon_sum")
+    merged = fill_positions(measures, cells.crossJoin(F.broadcast(months)), "cell_id", "_month")
+    merged = merged.withColumn("month", month_of_number(F.col("_month")))
     ev = F.coalesce(F.col("events"), F.lit(0)).cast("bigint")
     merged = merged.select(
         "month", "cell_id",

@@ -1,12 +1,10 @@
 """Raster neighbourhoods and next-frame targets on dense (frame, grid_r, grid_c) tables.
 
 A frame is a dense raster.  The four neighbours of every cell come from two
-window functions over the same hash partitioning by frame: north and south
-are the previous and next row within a grid column, east and west the next
-and previous column within a grid row, wrapping around the antimeridian.
-Both windows are satisfied by one hash partitioning on ``frame``, so the
-raster moves at most once and is never multiplied by the number of
-neighbours.
+window functions: north and south are the previous and next row within a grid
+column, east and west the next and previous column within a grid row, wrapping
+around the antimeridian.  Rasters that lie partitioned by frame serve both
+windows as they are; others are shuffled for each.
 """
 
 from __future__ import annotations
@@ -27,9 +25,6 @@ def neighbours(levels: DataFrame, value: str = "level", frame: str = "frame",
     North is row ``grid_r - 1`` and south ``grid_r + 1`` (NULL beyond the
     first and last rows); east is column ``grid_c + 1`` and west
     ``grid_c - 1``, column ``cols - 1`` wrapping to 0.  Rasters must be dense.
-    Both windows are served by one hash partitioning on ``frame``; pass
-    rasters already partitioned that way (as the level rasters are born),
-    or repartition them by frame first, to keep it to that one exchange.
     """
     by_col = Window.partitionBy(frame, "grid_c").orderBy("grid_r")
     by_row = Window.partitionBy(frame, "grid_r").orderBy("grid_c")
@@ -52,26 +47,32 @@ def frame_split(frame_col: str = "frame", train: tuple[int, int] = TRAIN_FRAMES,
     return F.when(f.between(*train), F.lit("train")).when(f.between(*test), F.lit("test"))
 
 
-def training_set(levels: DataFrame, covariates: DataFrame, value: str = "level",
-                 scale: float = 3.0, grid: GridSpec = NORTH_GRID) -> DataFrame:
+def training_set(levels: DataFrame, covariates: DataFrame, value: str = "level", scale: float = 3.0,
+                 grid: GridSpec = NORTH_GRID, next_value: str | None = None) -> DataFrame:
     """Stencil features, covariates and next-frame target per split, frame and cell.
 
     ``levels``: dense (frame, grid_r, grid_c, level).  ``covariates``:
     (grid_r, grid_c, pop_density, gdp_per_head), one row per cell, a table
     bounded by the grid and broadcast.  Frames outside both splits are
     dropped; each split's last frame has no target and is dropped too.
+
+    ``next_value`` names a column that already holds the value of frame + 1
+    (NULL in the last frame).  Without it a window over each cell's frames
+    looks the value up, which shuffles the rasters by cell.
     """
-    split = frame_split()
-    scaled = levels.select("frame", "grid_r", "grid_c", (F.col(value) / F.lit(scale)).alias("c")) \
-        .withColumn("split", split).filter(F.col("split").isNotNull())
+    given = [(F.col(next_value) / F.lit(scale)).alias("target")] if next_value else []
+    scaled = levels.select("frame", "grid_r", "grid_c", (F.col(value) / F.lit(scale)).alias("c"), *given) \
+        .withColumn("split", frame_split()).filter(F.col("split").isNotNull())
     st = neighbours(scaled, "c", grid=grid).withColumnsRenamed(
         {"north": "n", "south": "s", "east": "e", "west": "w"}
     )
-    nxt = Window.partitionBy("split", "grid_r", "grid_c").orderBy("frame")
-    st = st.withColumn("target", F.lead("c", 1).over(nxt)).withColumn(
-        "_next_frame", F.lead("frame", 1).over(nxt)
-    )
-    st = st.filter(F.col("_next_frame").isNotNull())
+    if next_value:
+        ends = [last for _, last in (TRAIN_FRAMES, TEST_FRAMES)]
+        st = st.filter(F.col("target").isNotNull() & ~F.col("frame").isin(*ends))
+    else:
+        nxt = Window.partitionBy("split", "grid_r", "grid_c").orderBy("frame")
+        st = st.withColumns({"target": F.lead("c", 1).over(nxt), "_next_frame": F.lead("frame", 1).over(nxt)})
+        st = st.filter(F.col("_next_frame").isNotNull())
     out = st.join(F.broadcast(covariates), ["grid_r", "grid_c"], "left")
     return out.select("split", "frame", "grid_r", "grid_c", "c", "n", "s", "e", "w",
                       "pop_density", "gdp_per_head", "target")

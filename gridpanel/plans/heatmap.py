@@ -15,6 +15,7 @@ from gridpanel.functions.grid import point_cell
 from gridpanel.functions.labels import HEATMAP_EDGES, level_colour, level_name, severity_class
 from gridpanel.grid import NORTH_GRID, GridSpec
 from gridpanel.operators import stencil
+from gridpanel.operators.gaps import fill_positions
 from gridpanel.operators.scale import minmax_scale
 from gridpanel.operators.spread import MONTH_STARTS, OVERLAP, month_frames, spread_over_months
 from gridpanel.plans.covariates import (
@@ -56,30 +57,32 @@ def cell_month_deaths(spread: DataFrame) -> DataFrame:
 
 
 def level_rasters(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
-    """Dense (month, frame, grid_r, grid_c, deaths, level, level_name, colour) for observed months.
-
-    The sparse sums are computed once (events are cleaned and spread a
-    single time) and the observed months are read from them.  The frame
-    table (bounded by the calendar) is hash-partitioned by frame and crossed
-    with the broadcast cell table, so the dense rasters are born partitioned
-    by frame: only the sparse sums move to meet them, and the neighbour
-    windows of the stencil jobs reuse that partitioning without a shuffle.
+    """Dense (month, frame, grid_r, grid_c, deaths, level, level_name, colour, next_level) for observed months.
+
+    ``next_level`` is the cell's level in the following frame, NULL in the last one.  It is attached to the
+    sparse sums, which are then shuffled by frame; the empty cells are added behind that shuffle.  So dense
+    rasters never move, and windows within a frame need no shuffle either.
     """
-    spark = spread.sparkSession
     sparse = materialize(cell_month_deaths(spread), "cell_month_deaths")
     frames = number_months(sparse)
-    cells = spark.range(grid.n_cells).select(
-        (F.col("id") / grid.cols).cast("int").alias("grid_r"), (F.col("id") % grid.cols).cast("int").alias("grid_c")
-    )
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dense = frames.repartition(n_parts, "frame").crossJoin(F.broadcast(cells))
-    sums = sparse.join(F.broadcast(frames), "month").select("frame", "grid_r", "grid_c", "deaths")
-    joined = dense.join(sums, ["frame", "grid_r", "grid_c"], "left")
+    sums = sparse.join(F.broadcast(frames), "month").select(
+        "frame", (F.col("grid_r") * grid.cols + F.col("grid_c")).alias("_cell"), "deaths")
+    ahead = sums.where(F.col("frame") > 0).select(
+        (F.col("frame") - 1).alias("frame"), "_cell", F.col("deaths").alias("_next_deaths"))
+    both = sums.unionByName(ahead, allowMissingColumns=True).groupBy("frame", "_cell").agg(
+        F.max("deaths").alias("deaths"), F.max("_next_deaths").alias("_next_deaths"))
+    ranges = frames.select("frame", F.lit(0).alias("first"), F.lit(grid.n_cells - 1).alias("last"))
+    dense = fill_positions(both, ranges, "frame", "_cell")
+    last = frames.agg(F.max("frame").alias("_last_frame"))
+    dense = dense.join(F.broadcast(frames), "frame").crossJoin(F.broadcast(last))
     deaths = F.coalesce(F.col("deaths"), F.lit(0.0))
     level = severity_class(deaths, HEATMAP_EDGES)
-    return joined.select(
-        "month", "frame", "grid_r", "grid_c", deaths.alias("deaths"), level.alias("level"),
+    next_level = severity_class(F.coalesce(F.col("_next_deaths"), F.lit(0.0)), HEATMAP_EDGES)
+    return dense.select(
+        "month", "frame", F.floor(F.col("_cell") / grid.cols).cast("int").alias("grid_r"),
+        (F.col("_cell") % grid.cols).cast("int").alias("grid_c"), deaths.alias("deaths"), level.alias("level"),
         level_name(level).alias("level_name"), level_colour(level).alias("colour"),
+        F.when(F.col("frame") < F.col("_last_frame"), next_level).alias("next_level"),
     )
 
 
@@ -92,7 +95,7 @@ def number_months(sparse: DataFrame) -> DataFrame:
 
 
 def heatmap_level_frames(spark: SparkSession, root: str) -> DataFrame:
-    return level_rasters(spread_events(cleaned_events(spark, root)))
+    return level_rasters(spread_events(cleaned_events(spark, root))).drop("next_level")
 
 
 def active_mask(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
@@ -137,8 +140,8 @@ def stencil_covariates(spark: SparkSession, root: str) -> DataFrame:
 
 def stencil_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per split, frame and cell: scaled stencil levels, two covariates and next frame's level."""
-    levels = heatmap_level_frames(spark, root).select("frame", "grid_r", "grid_c", "level")
-    return stencil.training_set(levels, stencil_covariates(spark, root))
+    levels = level_rasters(spread_events(cleaned_events(spark, root)))
+    return stencil.training_set(levels, stencil_covariates(spark, root), next_value="next_level")
 
 
 def stencil_training_set(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
