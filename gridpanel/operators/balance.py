@@ -22,33 +22,48 @@ def label_counts(df: DataFrame, label: str = "label") -> dict:
     return {r[label]: int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def by_label(label: str, values: dict, default: int = 0) -> Column:
+    """The entry of ``values`` for each row's label."""
+    found = F.lit(default)
+    for k, v in values.items():
+        found = F.when(F.col(label).eqNullSafe(F.lit(k)), F.lit(v)).otherwise(found)
+    return found
+
+
+def mark_first(df: DataFrame, keys: list[str], wanted: dict, counts: dict, label: str = "label",
+               seed: int = DEFAULT_SEED, keep_others: bool = True, slice_rows: int = 100_000) -> DataFrame:
+    """Add ``_first``: is the row among the first ``wanted[label]`` ones of its label, in seeded hash order?
+
+    Each label's hash range is cut into slices of about ``slice_rows`` rows.  Counts per slice tell in which
+    one the last wanted row lies, and rows are ordered within their slice only, so no task sees a whole label.
+    Without ``keep_others`` only the first ones are returned, and later slices are not even shuffled.
+    """
+    slices = by_label(label, {k: max(1, n // slice_rows) for k, n in counts.items()}, 1)
+    placed = df.withColumn("_u", uniform(seed, *keys)).withColumn("_slice", F.floor(F.col("_u") * slices).cast("int"))
+    so_far = F.sum("_in").over(Window.partitionBy(label).orderBy("_slice"))
+    sizes = placed.groupBy(label, "_slice").agg(F.count(F.lit(1)).alias("_in")).withColumn("_so_far", so_far)
+    left = by_label(label, wanted) - (F.col("_so_far") - F.col("_in"))
+    ends = sizes.withColumn("_left", left).where((F.col("_left") > 0) & (F.col("_left") <= F.col("_in"))).collect()
+    end = by_label(label, {r[label]: r["_slice"] for r in ends}, -1)
+    left = by_label(label, {r[label]: r["_left"] for r in ends})
+    if not keep_others:
+        placed = placed.where(F.col("_slice") <= end)
+    rank = F.row_number().over(Window.partitionBy(label, "_slice").orderBy("_u", *keys))
+    marked = placed.withColumn("_rank", rank).withColumn(
+        "_first", (F.col("_slice") < end) | ((F.col("_slice") == end) & (F.col("_rank") <= left)))
+    return (marked if keep_others else marked.where("_first")).drop("_u", "_slice", "_rank")
+
+
 def undersample(df: DataFrame, keys: list[str], label: str = "label", seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly m rows of every label, m the smallest label's count, drawn without replacement.
 
-    Rows are ranked per label by a seeded hash of their keys.  A hash
-    threshold first keeps a little more than m rows per label, so the ranking
-    window never sees a large class whole; should a threshold keep fewer
-    than m rows (vanishingly rare), that label is ranked unfiltered.
+    The first m rows of each label in seeded hash order of their keys are kept.
     """
     counts = label_counts(df, label)
     if not counts:
         return df
     m = min(counts.values())
-    u = uniform(seed, *keys)
-    thresholds = {k: min(1.0, (1.1 * m + 50) / n) for k, n in counts.items()}
-    cut = None
-    for k, t in thresholds.items():
-        cond = F.col(label) == F.lit(k)
-        cut = F.when(cond, F.lit(t)) if cut is None else cut.when(cond, F.lit(t))
-    pre = df.withColumn("_u", u).filter(F.col("_u") < cut.otherwise(F.lit(1.0)))
-    kept = label_counts(pre, label)
-    short = [k for k in counts if kept.get(k, 0) < m]
-    if short:
-        pre = pre.filter(~F.col(label).isin(*short)).unionByName(
-            df.filter(F.col(label).isin(*short)).withColumn("_u", u)
-        )
-    w = Window.partitionBy(label).orderBy("_u", *keys)
-    return pre.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= m).drop("_u", "_rank")
+    return mark_first(df, keys, {k: m for k in counts}, counts, label, seed, keep_others=False).drop("_first")
 
 
 def oversample_quotas(df: DataFrame, keys: list[str], label: str = "label", seed: int = DEFAULT_SEED) -> tuple[DataFrame, int]:
@@ -60,22 +75,13 @@ def oversample_quotas(df: DataFrame, keys: list[str], label: str = "label", seed
     """
     counts = label_counts(df, label)
     m = max(counts.values())
-    minor = [k for k, n in counts.items() if n < m]
-    rows = df.filter(F.col(label).isin(*minor)) if minor else df.limit(0)
-    need = None
-    size = None
-    for k in minor:
-        cond = F.col(label) == F.lit(k)
-        need = F.when(cond, F.lit(m - counts[k])) if need is None else need.when(cond, F.lit(m - counts[k]))
-        size = F.when(cond, F.lit(counts[k])) if size is None else size.when(cond, F.lit(counts[k]))
+    minor = {k: n for k, n in counts.items() if n < m}
     if not minor:
-        return rows.withColumn("_quota", F.lit(0)), m
-    w = Window.partitionBy(label).orderBy(uniform(seed, *keys), *keys)
-    idx = F.row_number().over(w) - 1
-    quota = (need.otherwise(0) / size.otherwise(1)).cast("int") + F.when(
-        idx < (need.otherwise(0) % size.otherwise(1)), 1
-    ).otherwise(0)
-    return rows.withColumn("_quota", quota), m
+        return df.limit(0).withColumn("_quota", F.lit(0)), m
+    rows = df.filter(F.col(label).isin(*minor))
+    marked = mark_first(rows, keys, {k: (m - n) % n for k, n in minor.items()}, minor, label, seed)
+    quota = by_label(label, {k: (m - n) // n for k, n in minor.items()}) + F.col("_first").cast("int")
+    return marked.withColumn("_quota", quota.cast("int")).drop("_first"), m
 
 
 def interpolate(base: DataFrame, neighbours: DataFrame, keys: list[str], features: list[str],

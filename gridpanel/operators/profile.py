@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from gridpanel.functions.text import SENTINEL_TOKENS
+from gridpanel.session import materialize
 
 INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 FLOATING = (FloatType, DoubleType)
@@ -245,22 +246,30 @@ def moments(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
 
 def exact_quantiles(long: DataFrame, keys: list[str], probs: tuple[float, ...],
                     value: str = "value") -> DataFrame:
-    """Linearly interpolated quantiles at position ``p·(n−1)`` per key group.
-
-    Values are first reduced to (key, value, count) by a hash aggregate, so
-    only distinct values are ordered.  A running count over each group's
-    sorted distinct values then locates the order statistics: the value at
-    0-based index i is the smallest value whose running count exceeds i.
-    Returns one row per group with ``n`` and ``q0, q1, ...``.  Unlike the
-    ``percentile`` aggregate, nothing is held in an unspillable hash map, and
-    the sort per group spills to disk when it must.
+    """Linearly interpolated quantiles at position ``p·(n−1)`` per key group; keys are not NULL.
+
+    Values are first reduced to (key, value, count) by a hash aggregate and
+    written once, divided into ranges of values.  Counts per range tell which
+    ranges hold the wanted order statistics, and only those are ordered: the
+    value at 0-based index i is the smallest one whose running count exceeds
+    i.  So no task sees a whole group.  Returns one row per group with ``n``
+    and ``q0, q1, ...``.
     """
     counts = long.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_k"))
-    run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(
-        *keys, value, F.sum("_k").over(run).alias("_cum"), F.sum("_k").over(whole).alias("_n")
-    )
+    parts = int(long.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(
+        counts.repartitionByRange(parts, *keys, value).withColumn("_range", F.spark_partition_id()), "value_counts")
+    by_range = Window.partitionBy(*keys).orderBy("_range")
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_k").alias("_in")).select(  # at most one row per range and key
+        *keys, "_range", "_in", (F.sum("_in").over(by_range) - F.col("_in")).alias("_before"),
+        F.sum("_in").over(Window.partitionBy(*keys)).alias("_n"))
+    held = F.lit(False)
+    for p in probs:
+        for index in (F.floor(F.lit(p) * (F.col("_n") - 1)), F.ceil(F.lit(p) * (F.col("_n") - 1))):
+            held = held | ((index >= F.col("_before")) & (index < F.col("_before") + F.col("_in")))
+    run = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(ranges.where(held), [*keys, "_range"]).select(
+        *keys, value, (F.col("_before") + F.sum("_k").over(run)).alias("_cum"), "_n")
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)
