@@ -3,15 +3,16 @@
 The covariance of p features needs only n, the p sums and the p(p+1)/2 sums
 of products, which every partition accumulates for its own rows; the p × p
 result is a fitted statistic small enough for the driver, where its
-eigen-decomposition takes microseconds.  Projection is then a plain linear
-select, so scoring stays inside whole-stage code generation.
+eigen-decomposition takes microseconds.  Rows are then projected in batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +37,25 @@ class PCAModel:
         )
 
     def transform(self, df: DataFrame, keys: list[str], prefix: str = "pc") -> DataFrame:
-        """Keys plus ``pc1 … pck``: each row centred by the train means and projected."""
-        centred = [F.col(f) - F.lit(float(self.mean[j])) for j, f in enumerate(self.features)]
-        cols = []
-        for k in range(self.components.shape[0]):
-            expr = None
-            for j in range(len(self.features)):
-                term = centred[j] * F.lit(float(self.components[k, j]))
-                expr = term if expr is None else expr + term
-            cols.append(expr.alias(f"{prefix}{k + 1}"))
-        return df.select(*keys, *cols)
+        """Keys plus ``pc1 … pck``: each row centred by the train means and projected; NULL if a feature is missing.
+
+        A batch of rows is projected as one matrix product.  Written out as column expressions, the
+        k × p products of a row make a method too long for the JVM to compile.
+        """
+        features, mean, weights = list(self.features), self.mean, self.components.T
+        names = [*keys, *[f"{prefix}{k + 1}" for k in range(weights.shape[1])]]
+
+        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in features])
+                scores = np.ascontiguousarray(((rows - mean) @ weights).T)
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(k) for k in keys], *[pa.array(s, from_pandas=True) for s in scores]], names)
+
+        types = df.select(*keys).schema
+        for name in names[len(keys):]:
+            types = types.add(name, "double")
+        return df.select(*keys, *[F.col(f).cast("double").alias(f) for f in features]).mapInArrow(project, types)
 
     def as_dict(self) -> dict:
         return {

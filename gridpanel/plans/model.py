@@ -49,13 +49,14 @@ def model_ready(spark: SparkSession, root: str, test_start: str = DEFAULT_TEST_S
     return scaled.select(*KEYS, "split", "label", *SCALED)
 
 
-def model_ready_splits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def model_ready_splits(spark: SparkSession, root: str, out_dir: str | None = None,
+                       test_start: str = DEFAULT_TEST_START, q: float = 0.99) -> DataFrame:
     """Every panel row with its split, label and the 15 features standardised on train.
 
     Runs the whole preprocessing job, which writes its artifacts to ``out_dir`` (by default a new
     folder below the shared one), and returns the scaled rows as written.
     """
-    out = run_preprocessing(spark, root, out_dir or fresh_dir(spark, "preprocessing"))["out_dir"]
+    out = run_preprocessing(spark, root, out_dir or fresh_dir(spark, "preprocessing"), test_start, q)["out_dir"]
     return spark.read.parquet(f"{out}/scaled").select(*KEYS, "split", "label", *SCALED)
 
 
@@ -116,7 +117,7 @@ def run_preprocessing(spark: SparkSession, root: str, out_dir: str | None = None
     check_balance(balance_method)
     out = (out_dir or job_dir(spark, "preprocessing")).rstrip("/")
     panel = temporal_split(feature_panel(cleaned_events(spark, root), q=q), test_start)
-    write_parquet(panel, f"{out}/panel", partition_by=["split"])
+    write_parquet(panel, f"{out}/panel")
     panel = spark.read.parquet(f"{out}/panel")
     for split in ("train", "test"):
         part = panel.filter(F.col("split") == split).drop("split")
