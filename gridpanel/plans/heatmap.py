@@ -8,7 +8,7 @@ over all 20,000 cells for observed months only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.grid import point_cell
@@ -88,8 +88,6 @@ def level_rasters(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
 
 def number_months(sparse: DataFrame) -> DataFrame:
     """Distinct months of the sparse sums numbered from 0; a calendar-bounded table."""
-    from pyspark.sql import Window
-
     months = sparse.select("month").distinct()
     return months.withColumn("frame", (F.row_number().over(Window.orderBy("month")) - 1).cast("int"))
 
@@ -203,3 +201,21 @@ def stencil_from_archived_frames(spark: SparkSession, root: str) -> DataFrame:
     """The stencil training set built from the archived level frames and external rasters."""
     frames = level_frame_series_scan(spark, root).repartition("frame")
     return stencil.training_set(frames, archived_covariates(spark, root))
+
+
+def neighbor_level_contingency(spark: SparkSession, root: str) -> DataFrame:
+    """How often each level lies next to each other level, and how often it would if neighbours were independent.
+
+    All 64 combinations of direction, level and neighbour level are returned.  Rasters are reduced to them
+    before anything is shuffled.
+    """
+    around = ["north", "south", "east", "west"]
+    counts = stencil_neighbors(spark, root).groupBy("centre", *around).agg(F.count(F.lit(1)).alias("cells"))
+    seen = counts.unpivot(["centre", "cells"], around, "direction", "neighbor_level").where("neighbor_level IS NOT NULL")
+    seen = seen.groupBy("direction", F.col("centre").alias("level"), "neighbor_level").agg(F.sum("cells").alias("pairs"))
+    levels = [F.explode(F.array(*map(F.lit, range(len(HEATMAP_EDGES) + 1)))).alias(c) for c in ("level", "neighbor_level")]
+    every = spark.range(1).select(F.explode(F.array(*map(F.lit, around))).alias("direction"))
+    every = every.select("*", levels[0]).select("*", levels[1])
+    table = every.join(seen, ["direction", "level", "neighbor_level"], "left").fillna(0, ["pairs"])
+    total = [F.sum("pairs").over(Window.partitionBy("direction", *by)) for by in (["level"], ["neighbor_level"], [])]
+    return table.withColumn("expected", total[0].cast("double") * total[1] / total[2])
