@@ -85,25 +85,28 @@ def oversample_quotas(df: DataFrame, keys: list[str], label: str = "label", seed
 
 
 def interpolate(base: DataFrame, neighbours: DataFrame, keys: list[str], features: list[str],
-                label: str = "label", k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+                label: str = "label", k: int = 5, seed: int = DEFAULT_SEED, slice_slots: int = 10_000) -> DataFrame:
     """Synthetic rows ``x + u·(y − x)`` for every seeded slot of every base row.
 
     ``base`` has keys, label, features and ``_quota``; ``neighbours`` has
     (keys, rank, nb keys) for up to ``k`` same-label neighbours per row.
     Each slot draws one neighbour rank and one u from seeded hashes.
+
+    Every base row takes its neighbours' features along, so the synthetic rows, far more than the base rows,
+    are made where they stay.  Slots are dealt in stretches of ``slice_slots``: a rare label's rows seed very many.
     """
     nb_keys = [f"nb_{c}" for c in keys]
-    n_nb = neighbours.groupBy(*keys).agg(F.max("rank").alias("_nn"))
-    slots = base.join(n_nb, keys).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("_quota") - 1)).alias("_slot")
-    ).filter(F.col("_quota") > 0)
-    pick = (F.floor(uniform(seed, *keys, "_slot", F.lit("rank")) * F.col("_nn")) + 1).cast("int")
-    slots = slots.withColumn("rank", pick).withColumn("_u", uniform(seed, *keys, "_slot", F.lit("u")))
-    with_nb = slots.join(neighbours, keys + ["rank"])
-    partner = base.select(*[F.col(c).alias(n) for c, n in zip(keys, nb_keys)],
-                          *[F.col(f).alias(f"_y_{f}") for f in features])
-    j = with_nb.join(partner, nb_keys)
-    return j.select(
+    partner = base.select(*[F.col(c).alias(n) for c, n in zip(keys, nb_keys)], F.struct(*features).alias("_y"))
+    near = neighbours.where(F.col("rank") <= k).join(partner, nb_keys).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "_y"))).alias("_near"))
+    parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = base.where(F.col("_quota") > 0).join(near, keys).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0), F.col("_quota") - 1, F.lit(slice_slots)))).repartition(parts, *keys, "_from")
+    last = F.least(F.col("_from") + slice_slots, F.col("_quota")) - 1
+    slots = stretches.withColumn("_slot", F.explode(F.sequence(F.col("_from"), last)))
+    pick = (F.floor(uniform(seed, *keys, "_slot", F.lit("rank")) * F.size("_near")) + 1).cast("int")
+    drawn = slots.withColumn("_y", F.element_at("_near", pick)["_y"]).withColumn("_u", uniform(seed, *keys, "_slot", F.lit("u")))
+    return drawn.select(
         *keys, label, F.lit(True).alias("is_synthetic"),
-        *[(F.col(f) + F.col("_u") * (F.col(f"_y_{f}") - F.col(f))).alias(f) for f in features],
+        *[(F.col(f) + F.col("_u") * (F.col("_y")[f] - F.col(f))).alias(f) for f in features],
     )

@@ -1,218 +1,32 @@
-"""k nearest neighbours by Euclidean distance, exact or approximate, without a cartesian product.
-
-Points are placed on a hierarchy of grids over all feature dimensions, cell
-width ``base · 4^L`` at level L, each grid shifted so that a dimension's
-median lies at a cell centre (the value most rows share then never sits on
-a cell border).  Only occupied cells exist, keyed by their integer
-coordinates.
-
-1. **Upper bound.**  Within every occupied cell the points are sorted along
-   one projection and each point measures the ``m`` points before and
-   after it.  Any k other points bound the k-th nearest distance from
-   above, so a point with at least k such candidates gets a radius ``r``.
-   Points in cells with too few members try the next, four times wider
-   level; only the cells holding such points take part, so later levels
-   touch few rows.  These candidates alone are the approximate answer.
-
-2. **Exact search.**  Each point picks the finest level whose width is at
-   least ``2r``, so its box ``[x − r, x + r]`` spans at most two cells in
-   every dimension, and lists the occupied cells its box touches.  Joining
-   those cells' points, keeping those within ``r`` and ranking them gives
-   the exact k nearest, ties broken by the neighbour's keys.  Every point
-   within ``r`` is examined, so the answer does not depend on step 1 being
-   good, only its cost does.
-
-All work is joins, windows and aggregates keyed by cell, so it partitions
-by cell and never gathers a group or the data in one task.
-"""
+"""k nearest neighbours by Euclidean distance within groups of rows, exact or approximate."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.operators.sizing import checked_broadcast
-from gridpanel.session import materialize
-
-# Width of the finest grid, in feature units (features are standardised).
-BASE_WIDTH = 4e-3
-# Each level is this many times wider than the one below.
-LEVEL_FACTOR = 4
-# Enough levels for the widest standardised spreads.
-MAX_LEVELS = 13
-
-
-def _dist(a: list[Column], b: list[Column]) -> Column:
-    total = None
-    for x, y in zip(a, b):
-        d = x - y
-        total = d * d if total is None else total + d * d
-    return F.sqrt(total)
-
-
-def _extend_with(span: Column):
-    """A one-argument lambda extending a cell prefix by every value of ``span``."""
-    def extend(prefix: Column) -> Column:
-        return F.transform(span, lambda v: F.concat(prefix, F.array(v)))
-    return extend
-
-
-class NeighbourSearch:
-    """k nearest neighbours of every row among the other rows (of the same ``by`` group)."""
-
-    def __init__(self, df: DataFrame, keys: list[str], features: list[str], k: int,
-                 by: list[str] | None = None, base_width: float = BASE_WIDTH, window: int | None = None):
-        self.keys = keys
-        self.features = features
-        self.k = k
-        self.by = by or []
-        self.base = base_width
-        self.m = window or (k + 1)
-        self.points = df.select(*self.by, *keys, *[F.col(f).cast("double").alias(f) for f in features])
-        med = self.points.agg(*[F.percentile_approx(f, 0.5, 1000).alias(f) for f in features]).collect()[0]
-        self.medians = [float(med[f]) if med[f] is not None else 0.0 for f in features]
-
-    # -------------------------------------------------------------- grid geometry
-
-    def width(self, level: int) -> float:
-        return self.base * (LEVEL_FACTOR ** level)
-
-    def _offset(self, d: int, level: int) -> float:
-        return self.medians[d] - self.width(level) / 2
-
-    def cell(self, level: int, prefix: str = "") -> Column:
-        w = self.width(level)
-        return F.array(*[
-            F.floor((F.col(prefix + f) - F.lit(self._offset(d, level))) / F.lit(w))
-            for d, f in enumerate(self.features)
-        ])
-
-    def box_cells(self, level: int, radius: Column) -> Column:
-        """All cells of ``level`` meeting the box of half-width ``radius`` around the point."""
-        w = self.width(level)
-        cells = F.array(F.array().cast("array<bigint>"))
-        for d, f in enumerate(self.features):
-            off = F.lit(self._offset(d, level))
-            lo = F.floor((F.col(f) - radius - off) / F.lit(w))
-            hi = F.floor((F.col(f) + radius - off) / F.lit(w))
-            cells = F.flatten(F.transform(cells, _extend_with(F.sequence(lo, hi))))
-        return cells
-
-    # -------------------------------------------------------------- step 1: bounds
-
-    def _candidates(self, level: int, data: DataFrame) -> DataFrame:
-        """Per point of ``data``: the nearest ``m`` before and after it along the projection in its cell."""
-        proj = reduce(lambda a, b: a + b, [F.col(f) for f in self.features])
-        keyed = data.withColumn("_cell", self.cell(level)).withColumn("_proj", proj)
-        w = Window.partitionBy(*self.by, "_cell").orderBy("_proj", *self.keys)
-        item = F.struct(*[F.col(c) for c in self.keys], *[F.col(f) for f in self.features])
-        near = [F.lag(item, i).over(w) for i in range(1, self.m + 1)] + \
-               [F.lead(item, i).over(w) for i in range(1, self.m + 1)]
-        out = keyed.select(*self.by, *self.keys, *self.features, "_cell", F.array(*near).alias("_near"))
-        me = [F.col(f) for f in self.features]
-        cand = F.filter(F.col("_near"), lambda s: s.isNotNull())
-        cand = F.transform(cand, lambda s: F.struct(
-            _dist([s[f] for f in self.features], me).alias("distance"),
-            *[s[c].alias(f"nb_{c}") for c in self.keys]))
-        return out.withColumn("_cand", F.array_sort(cand)).drop("_near")
-
-    def bounds(self) -> DataFrame:
-        """Points' keys with ``_r`` (k-th candidate distance) and ``_cand``; ``_r`` NULL if never bounded.
-
-        Each level's result is written once (keys, bound and candidate list
-        only); the points still unbounded are looked up again by key.
-        """
-        done = None
-        pending = None
-        ident = [*self.by, *self.keys]
-        for level in range(MAX_LEVELS):
-            if pending is None:
-                data = self.points
-            else:
-                todo = self.points.join(pending, ident, "left_semi")
-                cells = todo.select(*self.by, self.cell(level).alias("_cell")).distinct()
-                data = self.points.withColumn("_cell", self.cell(level)).join(
-                    cells, [*self.by, "_cell"], "left_semi").drop("_cell")
-            c = self._candidates(level, data)
-            if pending is not None:
-                c = c.join(pending, ident, "left_semi")
-            c = c.select(*ident, "_cand",
-                         F.when(F.size("_cand") >= self.k, F.col("_cand")[self.k - 1]["distance"]).alias("_r"))
-            c = materialize(c, "neighbour_bounds")
-            ok = c.filter(F.col("_r").isNotNull())
-            done = ok if done is None else done.unionByName(ok)
-            pending = c.filter(F.col("_r").isNull()).select(*ident)
-            if pending.limit(1).count() == 0:
-                return done
-        rest = c.filter(F.col("_r").isNull())
-        return done.unionByName(rest) if done is not None else rest
-
-    def approximate(self) -> DataFrame:
-        """The k best candidates of step 1 for every point, with exact distances."""
-        b = self.bounds()
-        e = b.select(*self.by, *self.keys, F.posexplode(F.slice("_cand", 1, self.k)).alias("_pos", "_c"))
-        return e.select(*self.by, *self.keys, (F.col("_pos") + 1).cast("int").alias("rank"),
-                        *[F.col(f"_c.nb_{c}").alias(f"nb_{c}") for c in self.keys],
-                        F.col("_c.distance").alias("distance"))
-
-    # -------------------------------------------------------------- step 2: exact
-
-    def level_for(self, radius: Column) -> Column:
-        """Finest level whose width is at least twice ``radius``."""
-        need = F.greatest(F.lit(0.0), F.ceil(F.log(float(LEVEL_FACTOR), 2 * radius / F.lit(self.base))))
-        return F.least(F.coalesce(need, F.lit(0)), F.lit(MAX_LEVELS + 6)).cast("int")
-
-    def exact(self) -> DataFrame:
-        b = self.bounds()
-        queries = b.filter(F.col("_r").isNotNull()).select(*self.by, *self.keys, "_r").join(
-            self.points, [*self.by, *self.keys]).select(
-            *self.by, *self.keys, *self.features, "_r", self.level_for(F.col("_r")).alias("_lvl"))
-        queries = queries.withColumn("_r", F.col("_r") * F.lit(1 + 1e-12))
-        queries = materialize(queries, "neighbour_queries")
-        levels = sorted(r["_lvl"] for r in queries.select("_lvl").distinct().collect())
-        q_cols = [F.col(c).alias(f"q_{c}") for c in self.by + self.keys + self.features]
-        pairs = []
-        for level in levels:
-            q = queries.filter(F.col("_lvl") == level)
-            q = q.select(*q_cols, "_r", F.explode(self.box_cells(level, F.col("_r"))).alias("_qcell"))
-            d = self.points.withColumn("_cell", self.cell(level))
-            if level >= 3:
-                q = checked_broadcast(q)
-            cond = [F.col(f"q_{c}") == F.col(c) for c in self.by] + [F.col("_qcell") == F.col("_cell")]
-            j = q.join(d, reduce(lambda a, b: a & b, cond))
-            pairs.append(j.drop("_cell", "_qcell"))
-        cols = [*[f"q_{c}" for c in self.by + self.keys + self.features], "_r", *self.by, *self.keys, *self.features]
-        allp = reduce(lambda a, c: a.unionByName(c.select(*cols)), pairs[1:], pairs[0].select(*cols)) if pairs else None
-        dist = _dist([F.col(f) for f in self.features], [F.col(f"q_{f}") for f in self.features])
-        not_self = reduce(lambda a, c: a | c, [~F.col(c).eqNullSafe(F.col(f"q_{c}")) for c in self.keys])
-        w = Window.partitionBy(*[f"q_{c}" for c in self.by + self.keys]).orderBy(
-            "distance", *[F.col(c) for c in self.keys])
-        out_cols = [*[F.col(f"q_{c}").alias(c) for c in self.by + self.keys], F.col("rank").cast("int").alias("rank"),
-                    *[F.col(c).alias(f"nb_{c}") for c in self.keys], "distance"]
-        result = None
-        if allp is not None:
-            inside = allp.withColumn("distance", dist).filter(not_self & (F.col("distance") <= F.col("_r")))
-            ranked = inside.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= self.k)
-            result = ranked.select(*out_cols)
-        # A point never bounded belongs to a group of at most k rows; its candidates
-        # from the widest level are then all the other rows of its group.
-        lone = b.filter(F.col("_r").isNull())
-        lone = lone.select(*self.by, *self.keys, F.posexplode("_cand").alias("_pos", "_c")).select(
-            *self.by, *self.keys, (F.col("_pos") + 1).cast("int").alias("rank"),
-            *[F.col(f"_c.nb_{c}").alias(f"nb_{c}") for c in self.keys], F.col("_c.distance").alias("distance"))
-        return lone if result is None else result.unionByName(lone)
+from gridpanel.operators.box_search import k_nearest
 
 
 def knn(df: DataFrame, keys: list[str], features: list[str], k: int = 5, by: list[str] | None = None,
         exact: bool = True) -> DataFrame:
-    """(by..., keys..., rank, nb_keys..., distance): the k nearest other rows of every row.
+    """(by..., keys..., rank, nb_keys..., distance): the k nearest other rows of every row of the same ``by`` group.
 
-    ``exact`` gives the true k nearest (ties to the smaller neighbour keys);
-    otherwise the candidates of the bounding step, k distinct other rows
-    with their exact distances, found without the verifying join.
+    ``exact`` gives the true k nearest (ties to the smaller neighbour keys); otherwise true distances to rows
+    of the same block, see :func:`gridpanel.operators.box_search.k_nearest`.  Each group is searched on its own,
+    so ``by`` suits a few classes, such as labels.
     """
-    search = NeighbourSearch(df, keys, features, k, by)
-    return search.exact() if exact else search.approximate()
-
+    if not by:
+        return k_nearest(df, keys, features, k, decimals=None, exact=exact)
+    kinds = df.select(*by).schema
+    groups = df.select(*by).dropna().distinct().orderBy(*by).collect()  # a row a class
+    if not groups:
+        return k_nearest(df.limit(0), keys, features, k, decimals=None).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in kinds], "*")
+    found = []
+    for group in groups:
+        own = reduce(lambda a, b: a & b, [F.col(c) == F.lit(group[c]) for c in by])
+        near = k_nearest(df.where(own), keys, features, k, decimals=None, exact=exact)
+        found.append(near.select(*[F.lit(group[f.name]).cast(f.dataType).alias(f.name) for f in kinds], "*"))
+    return reduce(DataFrame.unionByName, found)

@@ -165,3 +165,15 @@ def test_nearest_reading_carries_across_empty_buckets(spark):
                      asof_nearest(left, right, ["s"], "t", "time", ["v"], bucket=width).collect())
         assert got == [(5.0, 10.0, 1.0), (9.5, 10.0, 1.0), (10.0, 10.0, 1.0), (15.0, 10.0 + 1e-9, 3.0),
                        (16.0, 20.0, 2.0), (35.0, 20.0, 2.0)], width
+
+
+def test_synthetic_rows_do_not_depend_on_how_slots_are_dealt(spark):
+    """A rare label's rows seed many synthetic ones; dealing them in short stretches draws the same rows."""
+    from gridpanel.operators import balance
+    from gridpanel.operators.neighbors import knn
+
+    df = spark.createDataFrame([(i, int(i >= 90), float(i % 7), float(i % 5)) for i in range(93)], "k bigint, label int, a double, b double")
+    base, most = balance.oversample_quotas(df, ["k"], "label", 42)
+    near = knn(base, ["k"], ["a", "b"], 5, by=["label"])
+    short, long = (sorted(tuple(r) for r in balance.interpolate(base, near, ["k"], ["a", "b"], slice_slots=n).collect()) for n in (4, 1000))
+    assert most == 90 and len(short) == 87 and short == long
