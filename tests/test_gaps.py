@@ -73,3 +73,14 @@ def test_next_levels_and_neighbours_need_no_shuffle_of_rasters(spark):
     rows = sorted(map(tuple, direct.collect()), key=str)
     assert len(rows) == 3 * 12 and rows == sorted(map(tuple, looked_up.collect()), key=str)
     assert len({r[-1] for r in rows}) > 1
+
+
+def test_repeats_are_dropped_behind_the_shuffle(spark):
+    """Files of wide rows would otherwise be held whole by the tasks that read them."""
+    from gridpanel.operators.clean import dedupe_rows
+
+    rows = dedupe_rows(spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a")], "id int, `a.b` string"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange"):]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in below
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, "a"), (1, None), (2, "a")]
