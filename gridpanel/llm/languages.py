@@ -100,18 +100,20 @@ class Lattice:
 
     def __init__(self, words: list[str], starts: dict[str, int], unknown: int):
         spans, get = [], starts.get
+        add = spans.append
         for k, word in enumerate(words):
-            word = START_OF_WORD + word
-            for start in range(len(word)):
-                for end in range(start + 1, len(word) + 1):
-                    piece = get(word[start:end])
-                    if piece is None or piece < 0:
-                        if end == start + 1:
-                            spans.append(((end << 20 | k) << 8 | start) << 24 | unknown)
+            word, place, size = START_OF_WORD + word, k << 32, len(word) + 2
+            for start, letter in enumerate(word):
+                piece = get(letter)
+                add(place + (start + 1 << 52) + (unknown if piece is None or piece < 0 else piece))
+                if piece is not None:
+                    for end in range(start + 2, size):
+                        piece = get(word[start:end])
                         if piece is None:
                             break
-                    else:
-                        spans.append(((end << 20 | k) << 8 | start) << 24 | piece)
+                        if piece >= 0:
+                            add(place + (end << 52) + piece)
+                place += 1 << 24
         table = np.sort(np.array(spans, np.int64))
         self.ends, self.words = table >> 52, table >> 32 & 0xFFFFF
         self.starts, self.pieces = table >> 24 & 0xFF, table & 0xFFFFFF

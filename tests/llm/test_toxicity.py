@@ -42,3 +42,25 @@ def test_odd_rows_and_no_labels(spark, odd_documents):
     rows = toxicity.score_toxicity(odd_documents, model, spoken).collect()
     assert len(rows) == odd_documents.count() and all(0 <= r.found.score <= 1 for r in rows)
     assert isinstance(spoken, languages.LanguageModel)
+
+
+def test_every_labelled_document_counts(spark, monkeypatch):
+    """Made-up texts: one is far longer than the others, and each toxic one has a word of its own."""
+    texts = [f"calm words number{i} " + ("vile " if i % 2 else "kind ") * (30_000 if i == 1 else 1) + f"own{i}" for i in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) AS toxic")
+    counted = []
+    count = toxicity.count_uses
+    monkeypatch.setattr(toxicity, "count_uses", lambda rows: counted.append((rows.count(), count(rows))) or counted[0][1])
+    monkeypatch.setattr(toxicity, "SHARE_BYTES", 1 << 16)  # several shares
+    calibrated = []
+    calibrate = toxicity.Classifier.calibrate
+    monkeypatch.setattr(toxicity.Classifier, "calibrate", lambda self, odds, toxic, names, counts: (
+        calibrated.append(counts.sum()), calibrate(self, odds, toxic, names, counts)))
+    spoken = languages.fit([("en", "calm", 1)], {"calm": 0})
+    model = toxicity.train(docs, labels, spoken)
+    seen, uses = counted[0]
+    assert seen + calibrated[0] == 6000 and seen > 4500
+    assert uses[1, model.places("calm")[0, 0]] >= seen
+    said = model.score(np.array([model.log_odds(f"calm words {w}") for w in ("vile", "kind")]), ["en", "en"])
+    assert said[0] >= toxicity.THRESHOLD > said[1]
