@@ -84,3 +84,12 @@ def test_repeats_are_dropped_behind_the_shuffle(spark):
     below = plan[plan.index("Exchange"):]
     assert plan.count("Exchange") == 1 and "Aggregate" not in below
     assert sorted(map(tuple, rows.collect()), key=str) == [(1, "a"), (1, None), (2, "a")]
+
+
+def test_tasks_that_drop_repeats_stay_small(spark, monkeypatch):
+    from gridpanel.operators import clean
+
+    monkeypatch.setattr(clean, "TASK_ROWS", 100)
+    rows = clean.dedupe_rows(spark.range(5000).selectExpr("id % 2500 AS id", "string(id % 5) AS text"))
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 2500 and len(sizes) == 50 and max(sizes) < 200
