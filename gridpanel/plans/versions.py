@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpanel.operators.clean import dedupe_rows
+from gridpanel.operators.sizing import checked_broadcast
 from gridpanel.plans.events import raw_events
 from gridpanel.session import fresh_dir, materialize
 from gridpanel.sources.generations import publish, published
@@ -33,6 +35,19 @@ def changes(versions: DataFrame) -> DataFrame:
         (estimate(F.col("last")) - estimate(F.col("first"))).alias("best_change"))
 
 
+def divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest version of every id, and all other rows; those without an id are among the others.
+
+    Most events have one version, so the few keys of superseded ones are sent to the wide rows, which stay in place.
+    """
+    latest = rows.groupBy("id").agg(F.max(_rank()).alias("last")).select("id", F.col(f"last.{DIGEST}").alias(DIGEST))
+    known = rows.where("id IS NOT NULL")
+    keys = known.select("id", DIGEST).join(latest, ["id", DIGEST], "left_anti")
+    superseded = checked_broadcast(materialize(keys, "superseded"))
+    history = known.join(superseded, ["id", DIGEST], "left_semi").unionByName(rows.where("id IS NULL"))
+    return known.join(superseded, ["id", DIGEST], "left_anti"), history
+
+
 def update_versions(events: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Merge ``events`` into the tables in ``folder``; returns the current rows and the history.
 
@@ -43,7 +58,7 @@ def update_versions(events: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     """
     spark = events.sparkSession
     digest = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(events.columns)])
-    rows = events.dropDuplicates().withColumn(DIGEST, digest)
+    rows = dedupe_rows(events).withColumn(DIGEST, digest)
     old = published(spark, folder)
     tables = lambda at: tuple(spark.read.parquet(f"{at}/{name}") for name in ("current", "history"))
     if old:
@@ -53,11 +68,11 @@ def update_versions(events: DataFrame, folder: str) -> tuple[DataFrame, DataFram
             return tables(old)
         rows = known.unionByName(new)
     rows = materialize(rows, "versions")
-    latest = rows.groupBy("id").agg(F.max(_rank()).alias("last")).select("id", F.col(f"last.{DIGEST}").alias(DIGEST))
+    current, history = divide(rows)
 
     def write(at: str) -> None:
-        write_parquet(rows.join(latest, ["id", DIGEST], "left_semi"), f"{at}/current")
-        write_parquet(rows.join(latest, ["id", DIGEST], "left_anti"), f"{at}/history")
+        write_parquet(current, f"{at}/current")
+        write_parquet(history, f"{at}/history")
 
     return tables(publish(spark, folder, write))
 

@@ -100,3 +100,15 @@ def test_a_stopped_write_leaves_the_published_tables(spark, scratch):
     with pytest.raises(RuntimeError):
         publish(spark, folder, stopped)
     assert published(spark, folder) == kept and spark.read.parquet(f"{kept}/a").count() == 3
+
+
+def test_wide_rows_stay_in_place_when_versions_are_divided(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 5.0, 11), (1, 2, 4.0, 12), (2, 1, None, 21), (None, 1, 1.0, 31)],
+        f"id long, day int, best double, {versions.DIGEST} long").selectExpr(
+        "*", "timestamp_ntz'2024-01-01' + make_dt_interval(day) AS ingested_at")
+    current, history = versions.divide(rows)
+    assert sorted(r[versions.DIGEST] for r in current.collect()) == [12, 21]
+    assert sorted(r[versions.DIGEST] for r in history.collect()) == [11, 31]
+    for table in (current, history):
+        assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
