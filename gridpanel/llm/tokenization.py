@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
+from bisect import bisect
 from collections import defaultdict
 from itertools import chain
 
@@ -27,7 +29,7 @@ from gridpanel.sources.tables import read_table
 
 WORD_END = "</w>"
 #: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 FOUND = StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
@@ -41,6 +43,18 @@ def byte_characters() -> list[str]:
     return [chr(b if 33 <= b <= 126 or 161 <= b <= 255 and b != 173 else next(spare)) for b in range(256)]
 
 
+def borders(mask: int) -> array:
+    """Where the runs of equal bits of ``mask`` begin and end, from the lowest bit up.
+
+    A bit is set if an odd number of borders lie at or below it.
+    """
+    changes, found = mask ^ mask << 1, array("I")
+    data = changes.to_bytes(changes.bit_length() // 8 + 1, "little")
+    for byte in np.flatnonzero(np.frombuffer(data, np.uint8)).tolist():
+        found.extend(byte * 8 + bit for bit in range(8) if data[byte] >> bit & 1)
+    return found
+
+
 class Automaton:
     """The tokenizations of single words, as states and token arcs."""
 
@@ -81,7 +95,7 @@ class Automaton:
             edge[u] = place[w]
             if after != self.FINAL:
                 users[after] += 1
-        self.arcs = [mask.to_bytes(len(place) // 8 + 1, "little") for mask in states]
+        self.arcs = [borders(mask) for mask in states]  # few runs each, so far smaller than the masks
         self.target, self.place = target, place
         self.inner = {t: i for t, i in vocabulary.items() if i in place and i not in word_ends}
         self.last = {t.removesuffix(WORD_END): i for t, i in vocabulary.items() if i in word_ends}
@@ -99,7 +113,7 @@ class Automaton:
             while size:
                 end = at + size
                 token = (last if end == n else inner).get(word[at:end])
-                if token is not None and end not in dead and arcs[state][(bit := place[token]) >> 3] >> (bit & 7) & 1:
+                if token is not None and end not in dead and bisect(arcs[state], place[token]) & 1:
                     break
                 size -= 1
             if size:

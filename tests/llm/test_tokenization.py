@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 
 import pytest
@@ -53,3 +54,14 @@ def test_odd_rows_and_clashing_columns(spark, odd_documents, path):
     assert got[2, None] == got[3, ""] == got[4, "   \n\t "[:5]] == []
     assert out.count() == odd_documents.count()
     assert tok.token_ids(out.limit(0), path).columns == out.columns
+
+
+def test_borders_tell_the_bits_of_a_mask():
+    rng = random.Random(3)
+    for mask in [0, 1, (1 << 70) - 1, *(rng.getrandbits(90) & rng.getrandbits(90) for _ in range(50))]:
+        found = tok.borders(mask)
+        assert [tok.bisect(found, k) & 1 for k in range(100)] == [mask >> k & 1 for k in range(100)]
+
+
+def test_the_tokenizer_that_every_worker_loads_is_small(path):
+    assert len(pickle.dumps(tok.Tokenizer(path))) < 10 << 20
