@@ -18,6 +18,8 @@ from gridpanel.operators.sizing import checked_broadcast
 POLYGON_SCHEMA = "struct<type:string, coordinates:array<array<array<double>>>>"
 MULTI_SCHEMA = "struct<type:string, coordinates:array<array<array<array<double>>>>>"
 BAND_DEGREES = 0.5
+#: Points, about, that one task compares with the outlines; each meets all edges of its band.
+TASK_POINTS = 10_000
 
 
 def polygon_parts(geometry: Column) -> Column:
@@ -80,13 +82,15 @@ def locate_points(points: DataFrame, outlines: DataFrame, x: str = "lon", y: str
     """For distinct points (x, y), every outline strictly containing the point.
 
     Returns (x, y, iso_a3_eh, name) rows; points inside none are absent.  The
-    edge table is broadcast behind a size check, so the points are never
-    shuffled for the join; partial aggregation then folds each point's edge
-    tests into one row per ring before the only shuffle.
+    edge table is broadcast behind a size check.  Points are dealt to tasks of
+    about ``TASK_POINTS`` first, because their edge tests take far more room
+    than the points; they are folded in the same task without a further shuffle.
     """
     edges = checked_broadcast(ring_edges(outline_rings(outlines), band=band))
     px, py = F.col(x), F.col(y)
-    pts = points.select(px.alias("px"), py.alias("py")).withColumn("band", F.floor(F.col("py") / F.lit(band)))
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, -(-points.count() // TASK_POINTS))
+    pts = points.select(px.alias("px"), py.alias("py")).repartition(tasks, "px", "py")
+    pts = pts.withColumn("band", F.floor(F.col("py") / F.lit(band)))
     j = pts.join(edges, "band")
     x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
     pxc, pyc = F.col("px"), F.col("py")

@@ -60,6 +60,18 @@ def test_points_in_polygons_with_holes_islands_and_edges(spark):
     assert len(verts) == 8 and {v["ring_id"] for v in verts} == {0, 1}
 
 
+
+def test_many_points_are_located_in_many_small_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(geo, "TASK_POINTS", 10)
+    square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [20, 0], [20, 10], [0, 10], [0, 0]]]})
+    outlines = spark.createDataFrame([("AAA", "Square", square)], "iso_a3_eh string, name string, geometry string")
+    points = spark.range(400).selectExpr("id % 40 + 0.5D AS lon", "floor(id / 40) + 0.5D AS lat")
+    located = geo.locate_points(points, outlines)
+    located.explain()
+    assert ", 40), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted((r.lon, r.lat) for r in located.collect()) == [(x + 0.5, y + 0.5) for x in range(20) for y in range(10)]
+
+
 def test_matrix_scan_handles_crlf_missing_and_final_newline(spark):
     files = spark.createDataFrame([("a.csv", "1,,x\r\n2,3,nan\r\n"), ("b.csv", "4,-,5\n6,7,8")],
                                   "file_name string, content string")
