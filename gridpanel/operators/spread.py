@@ -34,10 +34,13 @@ def spread_over_months(df: DataFrame, value: str = "best", start: str = "date_st
     else:
         raise ValueError(f"mode must be {MONTH_STARTS!r} or {OVERLAP!r}, not {mode!r}")
     months = F.sequence(first, F.coalesce(last, first), F.expr("INTERVAL 1 MONTH"))
+    # A plain explode lets Spark drop rows without months early, and that test works out every date expression
+    # behind ``months`` dozens of times a row.  Rows without months are dropped after an outer one instead.
     return (
         df.withColumn("_months", months)
         .withColumn("n_months", F.size("_months"))
-        .withColumn("month", F.explode("_months"))
+        .withColumn("month", F.explode_outer("_months"))
+        .where(F.col("month").isNotNull())
         .withColumn("share", F.col(value) / F.col("n_months"))
         .drop("_months")
     )

@@ -10,9 +10,10 @@ from io import StringIO
 from pyspark.sql import functions as F
 
 from gridpanel.grid import GridSpec
-from gridpanel.operators import stencil
+from gridpanel.operators import clean, stencil
 from gridpanel.operators.gaps import fill_positions
 from gridpanel.operators.panel import dense_panel, month_number, month_of_number
+from gridpanel.operators.spread import spread_over_months
 from gridpanel.plans.heatmap import level_rasters
 
 
@@ -87,9 +88,18 @@ def test_repeats_are_dropped_behind_the_shuffle(spark):
 
 
 def test_tasks_that_drop_repeats_stay_small(spark, monkeypatch):
-    from gridpanel.operators import clean
-
     monkeypatch.setattr(clean, "TASK_ROWS", 100)
     rows = clean.dedupe_rows(spark.range(5000).selectExpr("id % 2500 AS id", "string(id % 5) AS text"))
     sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert sum(sizes) == 2500 and len(sizes) == 50 and max(sizes) < 200
+
+
+def test_dates_are_not_worked_out_again_to_test_for_months(spark):
+    rows = spark.createDataFrame([("2020-01-15", "2020-03-02", 6.0), (None, None, 1.0)], "date_start string, date_end string, best double")
+    months = spread_over_months(clean.parse_dates(rows.repartition(2)))
+    text = StringIO()
+    with redirect_stdout(text):
+        months.explain(True)
+    physical = text.getvalue().split("== Physical Plan ==")[1]
+    assert not any("Filter" in line and "RLIKE" in line for line in physical.splitlines())
+    assert sorted((r.month, r.share) for r in months.collect()) == [(date(2020, 2, 1), 3.0), (date(2020, 3, 1), 3.0)]
