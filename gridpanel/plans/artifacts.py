@@ -17,7 +17,7 @@ from gridpanel.grid import SOUTH_GRID
 from gridpanel.operators.balance import DEFAULT_SEED
 from gridpanel.operators.panel import PANEL_COLUMNS, class_balance, temporal_split
 from gridpanel.operators.reduce import fit_pca
-from gridpanel.plans.events import DEFAULT_TEST_START, EVENTS, cleaned_events, feature_panel
+from gridpanel.plans.events import DEFAULT_TEST_START, EVENTS, MEASURED, cleaned_events, feature_panel
 from gridpanel.plans.model import DEFAULT_COMPONENTS, KEYS, SCALED, scale_splits
 from gridpanel.session import job_dir, materialize
 from gridpanel.sources.generations import publish
@@ -40,7 +40,7 @@ def write_artifacts(spark: SparkSession, root: str, out: str, test_start: str =
             (write_csv if kind == "csv" else write_parquet)(table, f"{out}/{name}")
         written[name] = (kind, table.schema)
 
-    panel = materialize(temporal_split(feature_panel(cleaned_events(spark, root), q=q), test_start), "panel")
+    panel = materialize(temporal_split(feature_panel(cleaned_events(spark, root, MEASURED), q=q), test_start), "panel")
     _, scaled = scale_splits(panel)
     for split in SPLITS:
         part = panel.where(F.col("split") == split)

@@ -29,6 +29,9 @@ from gridpanel.plans.events import cleaned_events
 from gridpanel.session import fresh_dir, materialize
 from gridpanel.sources.sinks import matrix_lines, write_matrix_files, write_parquet
 
+# The columns that spreading deaths over months and cells needs.
+LOCATED = ["id", "date_start", "date_end", "latitude", "longitude", "best"]
+
 
 def spread_events(events: DataFrame, mode: str = MONTH_STARTS, grid: GridSpec = NORTH_GRID) -> DataFrame:
     """One row per cleaned event and month with its share and north-first cell."""
@@ -38,17 +41,17 @@ def spread_events(events: DataFrame, mode: str = MONTH_STARTS, grid: GridSpec =
 
 
 def spread_deaths_over_months(spark: SparkSession, root: str) -> DataFrame:
-    s = spread_events(cleaned_events(spark, root))
+    s = spread_events(cleaned_events(spark, root, LOCATED))
     return s.select("id", "month", "share", F.col("n_months").cast("int").alias("n_months"))
 
 
 def spread_deaths_overlap(spark: SparkSession, root: str) -> DataFrame:
-    s = spread_events(cleaned_events(spark, root), mode=OVERLAP)
+    s = spread_events(cleaned_events(spark, root, LOCATED), mode=OVERLAP)
     return s.select("id", "month", "share", F.col("n_months").cast("int").alias("n_months"))
 
 
 def observed_month_frames(spark: SparkSession, root: str) -> DataFrame:
-    return month_frames(spread_events(cleaned_events(spark, root)))
+    return month_frames(spread_events(cleaned_events(spark, root, LOCATED)))
 
 
 def cell_month_deaths(spread: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def number_months(sparse: DataFrame) -> DataFrame:
 
 
 def heatmap_level_frames(spark: SparkSession, root: str) -> DataFrame:
-    return level_rasters(spread_events(cleaned_events(spark, root))).drop("next_level")
+    return level_rasters(spread_events(cleaned_events(spark, root, LOCATED))).drop("next_level")
 
 
 def active_mask(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
@@ -120,7 +123,7 @@ def active_mask(spread: DataFrame, grid: GridSpec = NORTH_GRID) -> DataFrame:
 
 
 def ever_active_mask(spark: SparkSession, root: str) -> DataFrame:
-    return active_mask(spread_events(cleaned_events(spark, root)))
+    return active_mask(spread_events(cleaned_events(spark, root, LOCATED)))
 
 
 def stencil_neighbors(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +141,7 @@ def stencil_covariates(spark: SparkSession, root: str) -> DataFrame:
 
 def stencil_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per split, frame and cell: scaled stencil levels, two covariates and next frame's level."""
-    levels = level_rasters(spread_events(cleaned_events(spark, root)))
+    levels = level_rasters(spread_events(cleaned_events(spark, root, LOCATED)))
     return stencil.training_set(levels, stencil_covariates(spark, root), next_value="next_level")
 
 
@@ -177,7 +180,7 @@ def level_frame_files(spark: SparkSession, root: str, out_dir: str | None = None
 
     By default they go to a new folder below the shared one; reruns replace files of the same name.
     """
-    spread = materialize(spread_events(cleaned_events(spark, root)), "spread_events")
+    spread = materialize(spread_events(cleaned_events(spark, root, LOCATED)), "spread_events")
     lines = materialize(level_file_lines(level_rasters(spread), active_mask(spread)), "level_file_lines")
     write_matrix_files(lines, out_dir or fresh_dir(spark, "level_frame_files"))
     return lines

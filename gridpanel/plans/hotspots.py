@@ -9,7 +9,7 @@ from gridpanel.functions.labels import EDGE_DECIMALS, HEATMAP_EDGES, severity_cl
 from gridpanel.grid import NORTH_GRID
 from gridpanel.operators.regions import label_regions
 from gridpanel.plans.events import cleaned_events
-from gridpanel.plans.heatmap import cell_month_deaths, number_months, spread_events
+from gridpanel.plans.heatmap import LOCATED, cell_month_deaths, number_months, spread_events
 from gridpanel.session import materialize
 
 
@@ -18,7 +18,7 @@ def active_cell_months(spark: SparkSession, root: str) -> DataFrame:
 
     Only cells with deaths are read; the dense rasters are never built.
     """
-    sparse = materialize(cell_month_deaths(spread_events(cleaned_events(spark, root))), "cell_month_deaths")
+    sparse = materialize(cell_month_deaths(spread_events(cleaned_events(spark, root, LOCATED))), "cell_month_deaths")
     cell = (F.col("grid_r") * NORTH_GRID.cols + F.col("grid_c")).cast("long")
     levels = sparse.withColumns({"level": severity_class(F.col("deaths"), HEATMAP_EDGES), "cell_id": cell})
     return levels.where("level > 0").join(F.broadcast(number_months(sparse)), "month")  # a row for each month

@@ -22,9 +22,7 @@ from gridpanel.streaming.upsert import latest_rows, write_batch
 
 def drop_repeats(arrivals: DataFrame) -> DataFrame:
     """Rows that equal no earlier arrival in every column."""
-    # Hashing skips nulls, so which columns are null goes into the digest as well.
-    cells = [part for c in arrivals.columns for part in (F.col(c).isNull(), F.col(c))]
-    digests = {"_first": F.xxhash64(*cells), "_second": F.xxhash64(F.lit("second"), *cells)}
+    digests = C.row_digests(arrivals)
     return arrivals.withColumns(digests).dropDuplicates([*digests]).drop(*digests)
 
 

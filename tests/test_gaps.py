@@ -94,6 +94,12 @@ def test_tasks_that_drop_repeats_stay_small(spark, monkeypatch):
     assert sum(sizes) == 2500 and len(sizes) == 50 and max(sizes) < 200
 
 
+def test_repeats_are_judged_by_columns_that_are_not_kept(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 0.0), (1, "a", -0.0), (1, "b", 0.0), (1, None, 0.0), (1, None, 0.0), (1, "a", None), (2, "a", 0.0)], "id int, `a.b` string, v double")
+    assert sorted(r.id for r in clean.dedupe_rows(rows, ["id"]).collect()) == sorted(r.id for r in clean.dedupe_rows(rows).collect()) == [1] * 4 + [2]
+
+
 def test_dates_are_not_worked_out_again_to_test_for_months(spark):
     rows = spark.createDataFrame([("2020-01-15", "2020-03-02", 6.0), (None, None, 1.0)], "date_start string, date_end string, best double")
     months = spread_over_months(clean.parse_dates(rows.repartition(2)))
